@@ -48,6 +48,15 @@ def current_bookings(bookings: DataFrame, keep: list[str] | None = None) -> Data
             keep.append(must)
     slim = bookings.select(*keep, row_fingerprint(bookings).alias("_row"))
     distinct_rows = slim.repartition("booking_id").dropDuplicates(["booking_id", "_row"])
+    return latest_versions(distinct_rows).drop("_row")
+
+
+def latest_versions(distinct_rows: DataFrame) -> DataFrame:
+    """Pick the latest of distinct version rows (fingerprint column ``_row``).
+
+    ``versions`` counts the distinct rows of each booking; bookings whose
+    latest rows tie on (updated_at, loaded_at) are left out.
+    """
     by_booking = Window.partitionBy("booking_id")
     latest_first = by_booking.orderBy(F.col("updated_at").desc(), F.col("loaded_at").desc())
     ranked = (distinct_rows
@@ -55,7 +64,7 @@ def current_bookings(bookings: DataFrame, keep: list[str] | None = None) -> Data
               .withColumn("_rank", F.rank().over(latest_first))
               .filter(F.col("_rank") == 1)
               .withColumn("_ties", F.count(F.lit(1)).over(by_booking)))
-    return ranked.filter(F.col("_ties") == 1).drop("_rank", "_ties", "_row")
+    return ranked.filter(F.col("_ties") == 1).drop("_rank", "_ties")
 
 
 def confirmed_bookings(current: DataFrame, countries=None) -> DataFrame:
