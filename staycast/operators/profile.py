@@ -7,8 +7,6 @@ Spark jobs.
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,24 +113,33 @@ def feature_histograms(df: DataFrame, cols: list[str], by: str, bins: int = 20)
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair on pairwise complete rows.
 
-    One aggregate computes, per pair, the count and the sums needed for the
-    correlation over rows where both values are present.
+    Each row is exploded into one (pair, x, y) row per unordered pair present
+    in it, and a grouped aggregate per pair computes count, covariance and
+    standard deviations; partial aggregation collapses the exploded rows to one
+    small buffer per pair and partition before the shuffle. The matrix is then
+    mirrored to both orders.
     """
-    rows = []
-    for a, b in product(cols, cols):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x = F.when(both, F.col(a).cast("double"))
-        y = F.when(both, F.col(b).cast("double"))
-        n = F.count(x)
-        cov = F.covar_samp(x, y)
-        sx, sy = F.stddev_samp(x), F.stddev_samp(y)
-        corr = F.when((n >= 2) & (sx > 0) & (sy > 0), F.try_divide(cov, sx * sy))
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                             n.alias("n_pairs"), corr.alias("corr")))
-    out = _long_form(rows, ["col_a", "col_b", "n_pairs", "corr"], df)
-    return out.select("col_a", "col_b", "n_pairs",
-                      F.when(F.col("corr") > 1.0, 1.0).when(F.col("corr") < -1.0, -1.0)
-                      .otherwise(F.col("corr")).alias("corr"))
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    exploded = df.select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a, b in pairs])).alias("p")).select("p.*").filter(
+        F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = (exploded.groupBy("col_a", "col_b")
+             .agg(F.count(F.lit(1)).alias("n_pairs"), F.covar_samp("x", "y").alias("cov"),
+                  F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy")))
+    corr = F.when((F.col("n_pairs") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0),
+                  F.try_divide(F.col("cov"), F.col("sx") * F.col("sy")))
+    clipped = F.when(corr > 1.0, 1.0).when(corr < -1.0, -1.0).otherwise(corr)
+    half = stats.select("col_a", "col_b", "n_pairs", clipped.alias("corr"))
+    mirrored = half.filter(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n_pairs", "corr")
+    spine = df.sparkSession.createDataFrame(
+        [(a, b) for a in cols for b in cols], "col_a string, col_b string")
+    found = half.unionByName(mirrored)
+    return (spine.join(found, ["col_a", "col_b"], "left")
+            .select("col_a", "col_b", F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs"),
+                    "corr"))
 
 
 def listing_ratios(listings: DataFrame) -> DataFrame:
