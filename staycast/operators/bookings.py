@@ -25,9 +25,19 @@ CONFIRMED_STATUS = "BOOKING"
 
 
 def row_fingerprint(df: DataFrame, cols=None):
-    """sha-256 of the row's JSON text: equal exactly when all columns are equal."""
+    """128-bit fingerprint of a row: equal rows give equal text, different rows
+    differ except with negligible probability.
+
+    Two xxhash64 values with different seeds over every column, plus a mask of
+    which columns are null (Spark's hash skips nulls, so the mask keeps
+    (x, null) and (null, x) apart). Hashing runs in generated code and never
+    builds a text copy of wide columns.
+    """
     cols = cols or FEED_COLUMNS
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    mask = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    h1 = F.xxhash64(*[F.col(c) for c in cols], mask)
+    h2 = F.xxhash64(F.lit("second"), *[F.col(c) for c in cols], mask)
+    return F.concat_ws(":", F.hex(h1), F.hex(h2), mask)
 
 
 def current_bookings(bookings: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -92,27 +92,31 @@ class BookingStore:
         """
         prev = self.version()
         nxt = prev + 1
-        staged_path = f"{self.path}/staging/{nxt}-{uuid.uuid4().hex[:8]}"
         fp = batch.select(*FEED_COLUMNS, row_fingerprint(batch).alias("_row"))
-        fp.dropDuplicates(["booking_id", "_row"]).write.parquet(staged_path)
-        staged = self.spark.read.parquet(staged_path)
-
         history = self._history()
-        if history is None:
-            fresh = staged
+        first_load = history is None
+        if first_load:
+            # First load: the de-duplicated batch is the whole history.
+            fp.dropDuplicates(["booking_id", "_row"]).write.mode("overwrite").parquet(
+                f"{self.path}/history")
+            staged = self._history()
         else:
+            staged_path = f"{self.path}/staging/{nxt}-{uuid.uuid4().hex[:8]}"
+            fp.dropDuplicates(["booking_id", "_row"]).write.parquet(staged_path)
+            staged = self.spark.read.parquet(staged_path)
             fresh = staged.join(history.select("booking_id", "_row"), ["booking_id", "_row"],
                                 "left_anti")
-        fresh.write.mode("append").parquet(f"{self.path}/history")
+            fresh.write.mode("append").parquet(f"{self.path}/history")
 
         touched = staged.select("booking_id").distinct()
         history = self._history()
-        rows = history.join(touched, "booking_id", "left_semi")
+        rows = history if first_load else history.join(touched, "booking_id", "left_semi")
         after = latest_versions(rows.repartition("booking_id")).select(*CURRENT_COLUMNS)
         before = self.current(prev)
-        untouched = before.join(touched, "booking_id", "left_anti")
         snap = self.snapshot_dir(nxt)
-        untouched.unionByName(after).write.mode("overwrite").parquet(f"{snap}/current")
+        if prev:
+            after = before.join(touched, "booking_id", "left_anti").unionByName(after)
+        after.write.mode("overwrite").parquet(f"{snap}/current")
 
         current = self.current_at(nxt)
         applied = Applied(nxt, before.join(touched, "booking_id", "left_semi"),
