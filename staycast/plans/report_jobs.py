@@ -270,3 +270,44 @@ def annual_folds(spark: SparkSession, base_dir: str, country: str = "DE", k: int
     rows = tail_holdout(spark, base_dir, country).filter(~F.col("is_holdout"))
     return sp.assign_folds(rows, k=k, seed=seed).select("accommodation_code", "fold")
 
+
+
+# Booking behaviour ------------------------------------------------------------
+
+def lead_time_profile(spark: SparkSession, base_dir: str, far_ahead_days: int = 90) -> DataFrame:
+    """How far ahead confirmed stays are booked, per country and arrival month.
+
+    Uses confirmed bookings with both dates present and the booking made on or
+    before arrival; lead days = arrival_date - booking_date.
+    """
+    t = Tables(spark, base_dir)
+    confirmed = bk.confirmed_bookings(bk.current_bookings(t.bookings, keep=NIGHT_COLUMNS))
+    lead = F.datediff("arrival_date", "booking_date")
+    rows = (confirmed.filter(F.col("arrival_date").isNotNull() & F.col("booking_date").isNotNull()
+                             & (F.col("booking_date") <= F.col("arrival_date")))
+            .select("country", F.trunc("arrival_date", "month").alias("arrival_month"),
+                    lead.alias("lead_days")))
+    return (rows.groupBy("country", "arrival_month")
+            .agg(F.count(F.lit(1)).alias("bookings"),
+                 F.avg("lead_days").alias("mean_lead_days"),
+                 F.min("lead_days").alias("min_lead_days"),
+                 F.max("lead_days").alias("max_lead_days"),
+                 (F.count_if(F.col("lead_days") > far_ahead_days) / F.count(F.lit(1)))
+                 .alias("share_far_ahead")))
+
+
+def realised_nightly_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per booked night against the listed nightly price, per accommodation and year.
+
+    From the panel: booked_nights and revenue summed over the year's weeks;
+    realised_rate = revenue / booked_nights (null without nights); price_ratio =
+    realised_rate / price (null when the price is missing or 0).
+    """
+    panel = build_panel(Tables(spark, base_dir))
+    per_year = (panel.groupBy("accommodation_code", "country", "year")
+                .agg(F.sum("days_booked").alias("booked_nights"), F.sum("revenue").alias("revenue"),
+                     F.max("price").alias("price")))
+    rate = safe_div("revenue", "booked_nights")
+    return per_year.select("accommodation_code", "country", "year", "booked_nights", "revenue",
+                           rate.alias("realised_rate"), "price",
+                           safe_div(rate, "price").alias("price_ratio"))
