@@ -48,6 +48,16 @@ GRID_DEPTHS = [10, 16]
 
 # Annual model settings: depth 10, rate 0.05, 25 rows per leaf, 0.75 row and
 # feature sampling, up to 25,000 rounds with early stopping, seed 2019.
+ANNUAL_LOSS = "squared"
+
+
+def _to_log(c):
+    """Sign-preserving log1p: yearly revenue is heavily right-skewed."""
+    return F.signum(c) * F.log1p(F.abs(c))
+
+
+def _from_log(c):
+    return F.signum(c) * F.expm1(F.abs(c))
 ANNUAL_PARAMS = tr.BoostParams(learning_rate=0.05, rounds=25000, depth=10, l2=0.0,
                                min_leaf_rows=25, subsample=0.75, feature_share="0.75", seed=2019)
 # Distance filled in for accommodations without a coast point, annual model.
@@ -415,16 +425,18 @@ def annual_revenue_model(spark: SparkSession, base_dir: str, country: str = "DE"
     """
     t = Tables(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "annual")
-    rows = _stored_annual(spark, t, out_dir, country).cache()
+    rows = _stored_annual(spark, t, out_dir, country).withColumn(
+        "log_target", _to_log(F.col("target"))).cache()
     train = rows.filter(~F.col("is_holdout"))
     folds = sorted(r[0] for r in train.select("fold").distinct().collect())
 
     def fit(fold):
         data = train.withColumn("_held", F.col("fold") == fold)
-        model = tr.fit_regression(data, fx.ANNUAL_10, "target", params, validation="_held")
+        model = tr.fit_regression(data, fx.ANNUAL_10, "log_target", params, validation="_held",
+                                  loss=ANNUAL_LOSS)
         tr.save_model(model, f"{out_dir}/fold_models/fold={fold + 1}")
-        pred = tr.score(model, data.filter("_held"), "target").select(
-            "accommodation_code", "predicted_target")
+        pred = tr.score(model, data.filter("_held"), "log_target").select(
+            "accommodation_code", _from_log(F.col("predicted_log_target")).alias("predicted_target"))
         return model, pred, _importances(model, fx.ANNUAL_10, fold + 1)
 
     results = tr.run_parallel(folds, fit, 4)
@@ -439,10 +451,12 @@ def annual_revenue_model(spark: SparkSession, base_dir: str, country: str = "DE"
     if folds:
         trees = int(np.mean([m.stages[-1].getNumTrees for m, _, _ in results]))
         refit_params = tr.BoostParams(**{**params.__dict__, "rounds": max(1, trees)})
-        refit = tr.fit_regression(train, fx.ANNUAL_10, "target", refit_params)
+        refit = tr.fit_regression(train, fx.ANNUAL_10, "log_target", refit_params,
+                                  loss=ANNUAL_LOSS)
         tr.save_model(refit, f"{out_dir}/refit_model")
-        holdout_pred = tr.score(refit, rows.filter("is_holdout"), "target").select(
-            "accommodation_code", "predicted_target")
+        holdout_pred = tr.score(refit, rows.filter("is_holdout"), "log_target").select(
+            "accommodation_code",
+            _from_log(F.col("predicted_log_target")).alias("predicted_target"))
     preds = oof
     if holdout_pred is not None:
         preds = holdout_pred if preds is None else preds.unionByName(holdout_pred)
@@ -525,7 +539,7 @@ def random_search_annual(spark: SparkSession, base_dir: str, trials: int = 20, f
     out_dir = out_dir or new_output_dir(spark, "random-search")
     rows = _stored_annual(spark, t, out_dir, country)
     train = sp.assign_folds(rows.filter(~F.col("is_holdout")).drop("fold"), k=folds,
-                            seed=seed).cache()
+                            seed=seed).withColumn("log_target", _to_log(F.col("target"))).cache()
     rng = np.random.default_rng(seed)
     draws = [(i + 1, int(rng.integers(10, 101)), int(rng.integers(3, 13)),
               int(rng.integers(5, 51)), float(10 ** rng.uniform(-4, 0))) for i in range(trials)]
@@ -538,9 +552,11 @@ def random_search_annual(spark: SparkSession, base_dir: str, trials: int = 20, f
         errors = []
         for fold in present:
             data = train.withColumn("_held", F.col("fold") == fold)
-            model = tr.fit_regression(data, fx.ANNUAL_10, "target", params, validation="_held")
-            pred = tr.score(model, data.filter("_held"), "target")
-            errors.append(pred.agg(F.avg(F.abs(F.col("predicted_target") - F.col("target")))).first()[0])
+            model = tr.fit_regression(data, fx.ANNUAL_10, "log_target", params, validation="_held",
+                                      loss=ANNUAL_LOSS)
+            pred = tr.score(model, data.filter("_held"), "log_target")
+            err = F.abs(_from_log(F.col("predicted_log_target")) - F.col("target"))
+            errors.append(pred.agg(F.avg(err)).first()[0])
         errors = [e for e in errors if e is not None]
         return trial, leaves, depth, min_rows, l2, (float(np.mean(errors)) if errors else None)
 
