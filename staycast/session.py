@@ -7,7 +7,6 @@ shared storage; a local session without it gets a fresh scratch folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,9 +58,9 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder below the work folder for one job run."""
+    """A fresh, unique folder name below the work folder for one job run.
+
+    Nothing is created here; Spark's writers create the folder on first write.
+    """
     base = work_dir(spark)
-    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
