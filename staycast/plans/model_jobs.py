@@ -573,7 +573,10 @@ def random_search_annual(spark: SparkSession, base_dir: str, trials: int = 20, f
 
 CLASSIFIER_CATEGORICAL = ["country", "channel", "guest_country"]
 CLASSIFIER_NUMERIC = ["guests", "nights", "amount", "lead_days", "arrival_month"]
-CLASSIFIER_PARAMS = tr.BoostParams(learning_rate=0.1, rounds=50, depth=5, seed=2019)
+# Shallow trees with a leaf-size floor: cancellations are rare, and deeper trees
+# fit noise in the minority class.
+CLASSIFIER_PARAMS = tr.BoostParams(learning_rate=0.1, rounds=30, depth=3, min_leaf_rows=20,
+                                   seed=2019)
 
 
 def cancellation_rows(current: DataFrame) -> DataFrame:
