@@ -40,11 +40,18 @@ def summary_stats(df: DataFrame, cols: list[str]) -> DataFrame:
                       (F.col("mean") + F.col("std")).alias("mean_plus_std"))
 
 
-def quantile_table(df: DataFrame, cols: list[str], probs: list[float]) -> DataFrame:
-    """Exact quantiles, interpolated linearly at position p x (n - 1)."""
+def quantile_table(df: DataFrame, cols: list[str], probs: list[float],
+                   approximate: bool = False, accuracy: int = 10000) -> DataFrame:
+    """Quantiles per column: exact and interpolated linearly at position p x (n - 1).
+
+    ``approximate`` uses a bounded-memory sketch instead (rank error
+    1/accuracy, values taken from the data), for columns too large to buffer.
+    """
     rows = []
     for c in cols:
-        qs = F.percentile(F.col(c).cast("double"), F.array(*[F.lit(float(p)) for p in probs]))
+        arr = F.array(*[F.lit(float(p)) for p in probs])
+        v = F.col(c).cast("double")
+        qs = F.percentile_approx(v, arr, accuracy) if approximate else F.percentile(v, arr)
         rows.append(F.struct(F.lit(c).alias("column_name"), qs.alias("qs")))
     out = _long_form(rows, ["column_name", "qs"], df)
     probs_col = F.array(*[F.lit(float(p)) for p in probs])

@@ -265,3 +265,13 @@ def test_correlation_matrix_symmetric(spark):
     y = np.array([r[1] for r in rows if r[1] is not None])
     assert m[("a", "b")].corr == pytest.approx(np.corrcoef(x, y)[0, 1])
     assert m[("a", "b")].n_pairs == len(x)
+
+
+def test_month_day_map_and_approximate_quantiles(spark):
+    by_month = spark.createDataFrame([("A", "Jan", 1, 3), ("A", "Feb", 2, 0)],
+                                     "accommodation_code string, month string, month_number int, days bigint")
+    m = bl.month_day_map(by_month).first().days_by_month
+    assert list(m.items()) == [("Jan", 3), ("Feb", 0)]
+    df = spark.createDataFrame([(float(i),) for i in range(1, 101)], "v double")
+    q = {r.probability: r.value for r in pr.quantile_table(df, ["v"], [0.5, 1.0], approximate=True).collect()}
+    assert q[1.0] == 100.0 and 49.0 <= q[0.5] <= 51.0
