@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staycast.session import new_output_dir
 from staycast.sources.tables import Tables
 from staycast.streaming.feed_store import BookingStore
-from staycast.streaming.weekly_stream import current_weekly, read_feed_stream, run_weekly_stream
+from staycast.streaming.weekly_stream import read_feed_stream, run_weekly_stream
 
 
 def booking_feed_upsert(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -34,5 +34,3 @@ def booking_feed_stream_weekly(spark: SparkSession, feed_folder: str, base_dir:
     return run_weekly_stream(spark, feed, Tables(spark, base_dir).week_calendar,
                              f"{out_dir}/store", f"{out_dir}/checkpoint")
 
-
-__all__ = ["booking_feed_upsert", "booking_feed_stream_weekly", "current_weekly"]

@@ -87,21 +87,24 @@ def build_panel(t: Tables, countries=None) -> DataFrame:
     return pn.weekly_panel(facts, t.availability, t.accommodations, countries)
 
 
-def store_panel(spark: SparkSession, t: Tables, out_dir: str, countries=None) -> list[str]:
+def store_panel(spark: SparkSession, t: Tables, out_dir: str, countries=None,
+                write_nights: bool = True) -> list[str]:
     """Build and store nights and panel for countries not yet stored.
 
     Countries already present in the stored panel are reused; only the missing
     ones are built and written, each replacing only its own partition. Returns
-    the countries built in this call.
+    the countries built in this call. ``write_nights=False`` stores the panel
+    only, for jobs that do not keep the night table.
     """
     wanted = list(countries or bk.ALL_COUNTRIES)
     done = set(sinks.stored_countries(spark, f"{out_dir}/panel"))
     missing = [c for c in wanted if c not in done]
     if missing:
         nights = _nights(t, missing)
-        sinks.write_by_country(nights, f"{out_dir}/nights")
-        stored_nights = sinks.read_stored(spark, f"{out_dir}/nights", missing)
-        facts = pn.weekly_booking_facts(stored_nights, t.week_calendar)
+        if write_nights:
+            sinks.write_by_country(nights, f"{out_dir}/nights")
+            nights = sinks.read_stored(spark, f"{out_dir}/nights", missing)
+        facts = pn.weekly_booking_facts(nights, t.week_calendar)
         panel = pn.weekly_panel(facts, t.availability, t.accommodations, missing)
         sinks.write_by_country(panel, f"{out_dir}/panel")
     return missing
@@ -130,7 +133,7 @@ def panel_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """Quarantine impossible panel rows with reasons; store corrupt and clean panels per country."""
     t = Tables(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "quarantine")
-    store_panel(spark, t, out_dir)
+    store_panel(spark, t, out_dir, write_nights=False)
     panel = read_panel(spark, out_dir)
     sinks.write_by_country(qa.quarantine_with_country(panel), f"{out_dir}/corrupt")
     sinks.write_by_country(qa.clean_panel(panel), f"{out_dir}/clean")
