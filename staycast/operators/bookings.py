@@ -49,16 +49,17 @@ def current_bookings(bookings: DataFrame, keep: list[str] | None = None) -> Data
     rows are still compared on every feed column through a fingerprint, so the
     wide free-text columns never enter the shuffle unless asked for.
 
-    One shuffle: rows are hash-partitioned by booking_id once, and both the
-    de-duplication and the ranking windows reuse that partitioning.
+    Exact copies are removed first by a hash aggregate whose partial step runs
+    before the shuffle, so reloaded batches collapse where they are read and a
+    group of copies never lands whole in one task. The ranking windows then
+    shuffle only distinct versions by booking_id.
     """
     keep = list(keep or FEED_COLUMNS)
     for must in ("booking_id", "updated_at", "loaded_at"):
         if must not in keep:
             keep.append(must)
     slim = bookings.select(*keep, row_fingerprint(bookings).alias("_row"))
-    distinct_rows = slim.repartition("booking_id").dropDuplicates(["booking_id", "_row"])
-    return latest_versions(distinct_rows).drop("_row")
+    return latest_versions(slim.distinct()).drop("_row")
 
 
 def latest_versions(distinct_rows: DataFrame) -> DataFrame:

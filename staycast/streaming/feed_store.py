@@ -97,12 +97,12 @@ class BookingStore:
         first_load = history is None
         if first_load:
             # First load: the de-duplicated batch is the whole history.
-            fp.dropDuplicates(["booking_id", "_row"]).write.mode("overwrite").parquet(
+            fp.distinct().write.mode("overwrite").parquet(
                 f"{self.path}/history")
             staged = self._history()
         else:
             staged_path = f"{self.path}/staging/{nxt}-{uuid.uuid4().hex[:8]}"
-            fp.dropDuplicates(["booking_id", "_row"]).write.parquet(staged_path)
+            fp.distinct().write.parquet(staged_path)
             staged = self.spark.read.parquet(staged_path)
             fresh = staged.join(history.select("booking_id", "_row"), ["booking_id", "_row"],
                                 "left_anti")
@@ -111,7 +111,7 @@ class BookingStore:
         touched = staged.select("booking_id").distinct()
         history = self._history()
         rows = history if first_load else history.join(touched, "booking_id", "left_semi")
-        after = latest_versions(rows.repartition("booking_id")).select(*CURRENT_COLUMNS)
+        after = latest_versions(rows).select(*CURRENT_COLUMNS)
         before = self.current(prev)
         snap = self.snapshot_dir(nxt)
         if prev:

@@ -24,8 +24,9 @@ def test_no_python_in_the_plan(spark, sf0001, job):
     assert "EvalPython" not in text and "PythonUDF" not in text
 
 
-def test_feed_merge_shuffles_slim_rows_once(spark, sf0001):
+def test_feed_merge_shuffles_slim_rows(spark, sf0001):
     text = plan_text(panel_jobs.confirmed_bookings(spark, sf0001))
-    assert text.count("Exchange hashpartitioning(booking_id") == 1
-    exchange = text[text.index("Exchange hashpartitioning(booking_id"):]
-    assert "remarks" not in exchange.split("\n")[0]
+    exchanges = [line for line in text.split("\n") if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    assert all("remarks" not in line for line in exchanges)
+    assert "HashAggregate" in text
