@@ -120,48 +120,52 @@ def feature_histograms(df: DataFrame, cols: list[str], by: str, bins: int = 20)
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair on pairwise complete rows.
 
-    Each row is exploded into one (pair, x, y) row per unordered pair present
-    in it, and a grouped aggregate per pair computes count, covariance and
-    standard deviations; partial aggregation collapses the exploded rows to one
-    small buffer per pair and partition before the shuffle. The matrix is then
-    mirrored to both orders.
+    Each row is exploded into one (pair, x, y) row per ordered pair, and a
+    grouped aggregate per pair computes count, covariance and standard
+    deviations over the rows where both values are present. Partial
+    aggregation collapses the exploded rows to one small buffer per pair and
+    partition before the shuffle, and the aggregate stays small enough for
+    quick code generation whatever the column count.
     """
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    pairs = [(a, b) for a in cols for b in cols]
     exploded = df.select(F.explode(F.array(*[
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                  F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-        for a, b in pairs])).alias("p")).select("p.*").filter(
-        F.col("x").isNotNull() & F.col("y").isNotNull())
+        for a, b in pairs])).alias("p")).select("p.*")
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
     stats = (exploded.groupBy("col_a", "col_b")
-             .agg(F.count(F.lit(1)).alias("n_pairs"), F.covar_samp("x", "y").alias("cov"),
-                  F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy")))
+             .agg(F.count_if(both).alias("n_pairs"), F.covar_samp(x, y).alias("cov"),
+                  F.stddev_samp(x).alias("sx"), F.stddev_samp(y).alias("sy")))
     corr = F.when((F.col("n_pairs") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0),
                   F.try_divide(F.col("cov"), F.col("sx") * F.col("sy")))
     clipped = F.when(corr > 1.0, 1.0).when(corr < -1.0, -1.0).otherwise(corr)
-    half = stats.select("col_a", "col_b", "n_pairs", clipped.alias("corr"))
-    mirrored = half.filter(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n_pairs", "corr")
-    spine = df.sparkSession.createDataFrame(
-        [(a, b) for a in cols for b in cols], "col_a string, col_b string")
-    found = half.unionByName(mirrored)
-    return (spine.join(found, ["col_a", "col_b"], "left")
-            .select("col_a", "col_b", F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs"),
-                    "corr"))
+    return stats.select("col_a", "col_b", "n_pairs", clipped.alias("corr"))
 
 
-def listing_ratios(listings: DataFrame) -> DataFrame:
-    """Occupancy and price ratios per market listing; null operand or zero divisor gives null."""
+def ratio_columns() -> dict:
+    """Listing ratio expressions; a null operand or a zero divisor gives null."""
     hundred = F.lit(100.0)
-    return listings.select(
-        "listing_id",
-        safe_div("accommodates", "beds").alias("accom_per_bed"),
-        safe_div("bathrooms", "beds").alias("baths_per_bed"),
-        safe_div("guests_included", "accommodates").alias("extra_guest_ratio"),
-        ((safe_div("price_avg", "price") - 1) * hundred).alias("price_surge_percent"),
-        (safe_div("price_std", "price") * hundred).alias("price_std_percent"),
-        (safe_div("cleaning_fee", "price") * hundred).alias("cleaning_fee_percent"),
-        (safe_div("extra_people", "price") * hundred).alias("guest_fee_percent"),
-    )
+    return {
+        "accom_per_bed": safe_div("accommodates", "beds"),
+        "baths_per_bed": safe_div("bathrooms", "beds"),
+        "extra_guest_ratio": safe_div("guests_included", "accommodates"),
+        "price_surge_percent": (safe_div("price_avg", "price") - 1) * hundred,
+        "price_std_percent": safe_div("price_std", "price") * hundred,
+        "cleaning_fee_percent": safe_div("cleaning_fee", "price") * hundred,
+        "guest_fee_percent": safe_div("extra_people", "price") * hundred,
+    }
+
+
+def listing_ratios(listings: DataFrame) -> DataFrame:
+    """Occupancy and price ratios per market listing: guests and baths per bed,
+    included-guest share, price surge, spread and fee percentages."""
+    return listings.select("listing_id", *[e.alias(n) for n, e in ratio_columns().items()])
+
+
+def with_listing_ratios(listings: DataFrame) -> DataFrame:
+    """The listings with their ratio columns appended (no join)."""
+    return listings.withColumns(ratio_columns())
 
 
 def partner_house_totals(partner: DataFrame) -> DataFrame:

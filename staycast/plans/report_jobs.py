@@ -75,8 +75,7 @@ def listing_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
 def listing_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation matrix of listing size, price and ratio columns."""
     listings = Tables(spark, base_dir).market_listings
-    with_ratios = listings.join(pr.listing_ratios(listings), "listing_id")
-    return pr.correlation_matrix(with_ratios, CORRELATION_COLUMNS)
+    return pr.correlation_matrix(pr.with_listing_ratios(listings), CORRELATION_COLUMNS)
 
 
 def partner_house_totals(spark: SparkSession, base_dir: str) -> DataFrame:
