@@ -120,7 +120,7 @@ def _country_vectors(rows: DataFrame, country: str, features: list[str]):
 
 def fit_weekly_models(rows: DataFrame, countries: list[str], targets: list[str],
                       params: tr.BoostParams, model_root: str, features=None,
-                      parallelism: int = 4) -> list[tuple[str, str, str]]:
+                      parallelism: int = 8) -> list[tuple[str, str, str]]:
     """Fit and save one model per (country, target); returns (country, target, path).
 
     The feature stages are fitted once per country and shared by its targets.
@@ -174,7 +174,7 @@ def weekly_default_models(spark: SparkSession, base_dir: str, countries=None,
 
 
 def weekly_model_grid(spark: SparkSession, base_dir: str, countries=None, grid=None,
-                      out_dir: str | None = None, parallelism: int = 4,
+                      out_dir: str | None = None, parallelism: int = 8,
                       rows: DataFrame | None = None) -> DataFrame:
     """Fit every grid point per country and target; save models, log and test predictions.
 
@@ -222,7 +222,7 @@ def weekly_model_grid(spark: SparkSession, base_dir: str, countries=None, grid=N
 
 
 def country_training_run(spark: SparkSession, base_dir: str, countries=None, grid=None,
-                         out_dir: str | None = None, parallelism: int = 4) -> DataFrame:
+                         out_dir: str | None = None, parallelism: int = 8) -> DataFrame:
     """Panel (reused when stored), quarantine, split and grid fits for a list of countries."""
     t = Tables(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "training-run")
@@ -439,7 +439,7 @@ def annual_revenue_model(spark: SparkSession, base_dir: str, country: str = "DE"
             "accommodation_code", _from_log(F.col("predicted_log_target")).alias("predicted_target"))
         return model, pred, _importances(model, fx.ANNUAL_10, fold + 1)
 
-    results = tr.run_parallel(folds, fit, 4)
+    results = tr.run_parallel(folds, fit, 8)
     importance = [row for _, _, imp in results for row in imp]
     spark.createDataFrame(importance, "fold int, feature string, importance double").write.mode(
         "overwrite").parquet(f"{out_dir}/feature_importance")
