@@ -528,7 +528,7 @@ def annual_linear_coefficients(spark: SparkSession, base_dir: str, country: str
 
 def random_search_annual(spark: SparkSession, base_dir: str, trials: int = 20, folds: int = 5,
                          seed: int = 2019, country: str = "DE", out_dir: str | None = None,
-                         parallelism: int = 4) -> DataFrame:
+                         parallelism: int = 8) -> DataFrame:
     """Random search over leaves, depth, leaf size and l2, scored by 5-fold MAE.
 
     Draws come from a seeded generator on the driver (a handful of numbers).
