@@ -179,6 +179,7 @@ def weekly_model_grid(spark: SparkSession, base_dir: str, countries=None, grid=N
     """Fit every grid point per country and target; save models, log and test predictions.
 
     Returns the run log: one row per fit with train and test RMSE and mean ratio.
+    Fits already logged below ``out_dir`` are skipped, so a stopped run resumes.
     """
     t = Tables(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "weekly-grid")
@@ -186,7 +187,11 @@ def weekly_model_grid(spark: SparkSession, base_dir: str, countries=None, grid=N
     grid = grid or default_grid()
     prepared = {c: _country_vectors(rows, c, fx.WEEKLY_12) for c in _countries(rows, countries)}
     prepared = {c: p for c, p in prepared.items() if p is not None}
-    tasks = [(c, tg, p) for c in prepared for tg in TARGETS for p in grid]
+    def log_path(country, target, params):
+        return f"{out_dir}/run_log/fit={country}_{target}_{params.key()}"
+
+    tasks = [(c, tg, p) for c in prepared for tg in TARGETS for p in grid
+             if not sinks.exists(spark, f"{log_path(c, tg, p)}/_SUCCESS")]
 
     def fit(task):
         country, target, params = task
@@ -210,15 +215,20 @@ def weekly_model_grid(spark: SparkSession, base_dir: str, countries=None, grid=N
                  int(params.rounds), int(params.depth), tr_rmse, te_rmse, tr_ratio, te_ratio)
         # One folder per fit: concurrent appends to one folder would share a commit area.
         spark.createDataFrame([entry], RUN_LOG).write.mode("overwrite").parquet(
-            f"{out_dir}/run_log/fit={country}_{target}_{params.key()}")
+            log_path(country, target, params))
         return entry
 
-    entries = [e for e in tr.run_parallel(tasks, fit, parallelism) if e is not None]
+    tr.run_parallel(tasks, fit, parallelism)
     for _, vectors in prepared.values():
         vectors.unpersist()
-    if not entries:
+    if not sinks.exists(spark, f"{out_dir}/run_log"):
+        return spark.createDataFrame([], RUN_LOG)
+    wanted = {f"fit={c}_{tg}_{p.key()}" for c in prepared for tg in TARGETS for p in grid}
+    logged = [f"{out_dir}/run_log/{n}" for n in sinks.list_names(spark, f"{out_dir}/run_log")
+              if n in wanted]
+    if not logged:
         return spark.createDataFrame([], RUN_LOG)
-    return spark.read.parquet(f"{out_dir}/run_log").select(*RUN_LOG.fieldNames())
+    return spark.read.parquet(*logged).select(*RUN_LOG.fieldNames())
 
 
 def country_training_run(spark: SparkSession, base_dir: str, countries=None, grid=None,
@@ -236,7 +246,7 @@ def country_training_run(spark: SparkSession, base_dir: str, countries=None, gri
         sinks.write_by_country(qa.clean_panel(mine), f"{out_dir}/clean")
     clean = sinks.read_stored(spark, f"{out_dir}/clean", wanted)
     trainable = qa.trainable_weeks(clean)
-    sets = training_sets(feature_rows_from(trainable.select(*[c for c in clean.columns]), t))
+    sets = training_sets(feature_rows_from(trainable, t))
     sinks.write_by_country(sets.filter("is_train"), f"{out_dir}/train")
     sinks.write_by_country(sets.filter("NOT is_train"), f"{out_dir}/test")
     rows = (sinks.read_stored(spark, f"{out_dir}/train", wanted)

@@ -59,6 +59,9 @@ def test_grid_logs_every_fit(spark):
     got = sorted((r.target, r.rounds, r.depth) for r in log.collect())
     assert got == [("occupancy", 3, 2), ("occupancy", 5, 3), ("revenue", 3, 2), ("revenue", 5, 3)]
     assert all(r.test_rmse is not None for r in log.collect())
+    first = sorted(tuple(r) for r in log.collect())
+    again = mj.weekly_model_grid(spark, "unused", countries=["DE"], grid=grid, out_dir=out, rows=rows)
+    assert sorted(tuple(r) for r in again.collect()) == first
 
 
 def test_linear_coefficients_match_least_squares(spark):
@@ -90,3 +93,14 @@ def test_feature_stages_handle_nulls_and_unseen(spark):
     model = tr.fit_feature_model(rows.filter("is_train"), fx.WEEKLY_12)
     odd = rows.limit(3).withColumn("week", F.lit(99)).withColumn("latitude", F.lit(None).cast("double"))
     assert model.transform(odd).filter(F.col("features").isNull()).count() == 0
+
+
+def test_training_run_stores_every_stage(spark, sf0001):
+    from staycast.sources import sinks
+    out = new_output_dir(spark, "training-run-test")
+    log = mj.country_training_run(spark, sf0001, countries=["DE"], grid=[SMALL], out_dir=out)
+    assert sorted(r.target for r in log.collect()) == ["occupancy", "revenue"]
+    for table in ("nights", "panel", "corrupt", "clean", "train", "test"):
+        assert sinks.stored_countries(spark, f"{out}/{table}") == ["DE"], table
+    again = mj.country_training_run(spark, sf0001, countries=["DE"], grid=[SMALL], out_dir=out)
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in log.collect())
