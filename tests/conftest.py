@@ -38,3 +38,8 @@ def sf0001() -> str:
 def odd() -> str:
     """Small tables with nulls, repeated rows and repeated keys."""
     return str(data_root() / "odd")
+
+
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return str(data_root() / "sf0.1")
