@@ -310,3 +310,27 @@ def realised_nightly_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return per_year.select("accommodation_code", "country", "year", "booked_nights", "revenue",
                            rate.alias("realised_rate"), "price",
                            safe_div(rate, "price").alias("price_ratio"))
+
+
+def booking_status_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest status of current bookings per country and arrival month.
+
+    Counts confirmed, option and cancelled bookings (exact status text) and
+    everything else, and the cancelled share of bookings with a known status.
+    Bookings without an arrival date are left out.
+    """
+    t = Tables(spark, base_dir)
+    current = bk.current_bookings(t.bookings, keep=NIGHT_COLUMNS).filter(
+        F.col("arrival_date").isNotNull())
+    status = F.col("booking_status")
+    known = F.count_if(status.isin(*bk.KNOWN_STATUSES))
+    return (current.groupBy(country_of().alias("country"),
+                            F.trunc("arrival_date", "month").alias("arrival_month"))
+            .agg(F.count(F.lit(1)).alias("bookings"),
+                 F.count_if(status == "BOOKING").alias("confirmed"),
+                 F.count_if(status == "OPTION").alias("options"),
+                 F.count_if(status == "CANCELLED").alias("cancelled"),
+                 F.count_if(~F.coalesce(status.isin(*bk.KNOWN_STATUSES), F.lit(False)))
+                 .alias("other_status"),
+                 F.try_divide(F.count_if(status == "CANCELLED").cast("double"),
+                              F.when(known > 0, known)).alias("cancelled_share")))
