@@ -94,3 +94,29 @@ def geo_features(t: Tables, km: float = 30.0) -> DataFrame:
     return (nearest_coast_table(t, km)
             .join(elevation_table(t).select("accommodation_code", "elevation"),
                   "accommodation_code", "left"))
+
+
+def partner_house_locations(partner: DataFrame) -> DataFrame:
+    """One location per agency house: coordinates of its latest month that has both.
+
+    Ties on month go to the larger row id. Houses never located keep null coordinates.
+    """
+    located = F.col("gps_latitude").isNotNull() & F.col("gps_longitude").isNotNull()
+    return (partner.groupBy("agency_house_id")
+            .agg(F.max(F.when(located, F.struct("month", "id", "gps_latitude", "gps_longitude")))
+                 .alias("loc"))
+            .select("agency_house_id", F.col("loc.gps_latitude").alias("latitude"),
+                    F.col("loc.gps_longitude").alias("longitude")))
+
+
+def partner_listing_coast(spark: SparkSession, base_dir: str, km: float = 30.0) -> DataFrame:
+    """Partner (agency) houses with near-coast flag, nearest coast point and distance."""
+    t = Tables(spark, base_dir)
+    houses = partner_house_locations(t.partner_listings).withColumnRenamed(
+        "agency_house_id", "accommodation_code")
+    points = geo.coastline_points(t.coast_shapes)
+    near = geo.nearest_coast(geo.coast_candidates(geo.search_boxes(houses, km), points), houses)
+    return (houses.join(near, "accommodation_code", "left")
+            .withColumnRenamed("accommodation_code", "agency_house_id")
+            .select("agency_house_id", "latitude", "longitude", "if_near_coast",
+                    "distance_from_coast", "nearest_coastal_longitude", "nearest_coastal_latitude"))
