@@ -334,3 +334,24 @@ def booking_status_mix(spark: SparkSession, base_dir: str) -> DataFrame:
                  .alias("other_status"),
                  F.try_divide(F.count_if(status == "CANCELLED").cast("double"),
                               F.when(known > 0, known)).alias("cancelled_share")))
+
+
+def monthly_calendar_use(spark: SparkSession, base_dir: str,
+                         as_of: str | dt.date = "2020-01-20") -> DataFrame:
+    """Per accommodation and calendar month: days blocked by the owner, days sold, and both.
+
+    Each date counts once however many blockings or bookings cover it. Blocked
+    days follow ``blocked_days`` (up to a year after ``as_of``); sold days are
+    nights of confirmed bookings. One row per (code, month) with any such day.
+    """
+    t = Tables(spark, base_dir)
+    blocked = bl.blocked_days(t.blockings, as_of).select(
+        "accommodation_code", "date", F.lit(1).alias("b"), F.lit(0).alias("n"))
+    sold = _nights(t).select("accommodation_code", "date", F.lit(0).alias("b"), F.lit(1).alias("n"))
+    per_day = (blocked.unionByName(sold).groupBy("accommodation_code", "date")
+               .agg(F.max("b").alias("b"), F.max("n").alias("n")))
+    return (per_day.groupBy("accommodation_code", F.trunc("date", "month").alias("month"))
+            .agg(F.sum("b").cast("bigint").alias("blocked_days"),
+                 F.sum("n").cast("bigint").alias("sold_days"),
+                 F.count_if((F.col("b") == 1) & (F.col("n") == 1)).alias("blocked_and_sold_days"))
+            .withColumn("days_in_month", F.dayofmonth(F.last_day("month"))))
