@@ -30,13 +30,16 @@ def row_fingerprint(df: DataFrame, cols=None):
 
     Two xxhash64 values with different seeds over every column, plus a mask of
     which columns are null (Spark's hash skips nulls, so the mask keeps
-    (x, null) and (null, x) apart). Hashing runs in generated code and never
+    (x, null) and (null, x) apart). Doubles get 0.0 added so -0.0 and 0.0 hash
+    alike, as they compare equal. Hashing runs in generated code and never
     builds a text copy of wide columns.
     """
     cols = cols or FEED_COLUMNS
+    types = dict(df.dtypes)
+    values = [F.col(c) + F.lit(0.0) if types.get(c) == "double" else F.col(c) for c in cols]
     mask = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
-    h1 = F.xxhash64(*[F.col(c) for c in cols], mask)
-    h2 = F.xxhash64(F.lit("second"), *[F.col(c) for c in cols], mask)
+    h1 = F.xxhash64(*values, mask)
+    h2 = F.xxhash64(F.lit("second"), *values, mask)
     return F.concat_ws(":", F.hex(h1), F.hex(h2), mask)
 
 

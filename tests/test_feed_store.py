@@ -55,3 +55,9 @@ def test_older_version_changes_only_versions(spark):
     after = {r.booking_id: r for r in store.current().collect()}
     assert after[1].versions == before[1].versions + 1
     assert after[1].amount == before[1].amount and after[1].booking_status == "BOOKING"
+
+
+def test_signed_zero_amounts_are_one_version(spark):
+    feed = [row(7, "BOOKING", 1, 2, amount=0.0), row(7, "BOOKING", 1, 2, amount=-0.0)]
+    cur = current_bookings(spark.createDataFrame(feed, BOOKINGS)).collect()
+    assert len(cur) == 1 and cur[0].versions == 1
