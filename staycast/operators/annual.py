@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staycast.operators.quantiles import exact_quantiles
+
 COHORT_COLUMNS = ["accommodation_code", "country", "accommodation_type", "number_of_persons",
                   "bedroom_count", "bathroom_count", "has_wifi", "has_pool", "has_private_pool",
                   "weeks_in_2019", "total2019"]
@@ -22,12 +24,12 @@ def outlier_bounds(df: DataFrame, col: str, low_q: float = 0.15, high_q: float =
                    spread: float = 4.0) -> tuple[float | None, float | None]:
     """(q_low - k s, q_high + k s) with s = q_high - q_low, from exact quantiles.
 
-    Only the two bounds reach the driver.
+    The quantiles are exact order statistics found without buffering the
+    column in one task.
     """
-    q = df.agg(F.percentile(F.col(col), F.array(F.lit(low_q), F.lit(high_q))).alias("q")).first()["q"]
-    if q is None:
+    lo, hi = exact_quantiles(df, col, [low_q, high_q])
+    if lo is None:
         return None, None
-    lo, hi = q
     s = hi - lo
     return lo - spread * s, hi + spread * s
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.columns import country_of, safe_div
+from staycast.operators.quantiles import exact_quantiles
 
 
 def _long_form(row_exprs: list, schema_cols: list[str], df: DataFrame) -> DataFrame:
@@ -27,13 +28,18 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 
 def summary_stats(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Count, min, mean, median, sample std and the one-sigma band per column."""
+    """Count, min, mean, median, sample std and the one-sigma band per column.
+
+    Count, min, mean and std come from one aggregate; medians are exact order
+    statistics found without buffering a column in one task.
+    """
+    medians = {c: exact_quantiles(df, c, [0.5])[0] for c in cols}
     rows = []
     for c in cols:
         v = F.col(c).cast("double")
         rows.append(F.struct(
             F.lit(c).alias("column_name"), F.count(v).alias("n"), F.min(v).alias("min"),
-            F.avg(v).alias("mean"), F.percentile(v, 0.5).alias("median"),
+            F.avg(v).alias("mean"), F.lit(medians[c]).cast("double").alias("median"),
             F.stddev_samp(v).alias("std")))
     out = _long_form(rows, ["column_name", "n", "min", "mean", "median", "std"], df)
     return out.select("*", (F.col("mean") - F.col("std")).alias("mean_minus_std"),
@@ -44,14 +50,18 @@ def quantile_table(df: DataFrame, cols: list[str], probs: list[float],
                    approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """Quantiles per column: exact and interpolated linearly at position p x (n - 1).
 
-    ``approximate`` uses a bounded-memory sketch instead (rank error
-    1/accuracy, values taken from the data), for columns too large to buffer.
+    ``approximate`` uses the bounded-memory sketch alone (rank error
+    1/accuracy, values taken from the data).
     """
+    if not approximate:
+        rows = [(c, float(p), None if q is None else float(q))
+                for c in cols for p, q in zip(probs, exact_quantiles(df, c, probs, accuracy))]
+        return df.sparkSession.createDataFrame(
+            rows, "column_name string, probability double, value double")
     rows = []
     for c in cols:
         arr = F.array(*[F.lit(float(p)) for p in probs])
-        v = F.col(c).cast("double")
-        qs = F.percentile_approx(v, arr, accuracy) if approximate else F.percentile(v, arr)
+        qs = F.percentile_approx(F.col(c).cast("double"), arr, accuracy)
         rows.append(F.struct(F.lit(c).alias("column_name"), qs.alias("qs")))
     out = _long_form(rows, ["column_name", "qs"], df)
     probs_col = F.array(*[F.lit(float(p)) for p in probs])
