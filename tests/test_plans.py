@@ -30,3 +30,13 @@ def test_feed_merge_shuffles_slim_rows(spark, sf0001):
     assert len(exchanges) == 2
     assert all("remarks" not in line for line in exchanges)
     assert "HashAggregate" in text
+
+
+def test_panel_join_reuses_aggregate_partitioning(spark, sf0001):
+    from staycast.sources.tables import Tables
+    text = plan_text(panel_jobs.build_panel(Tables(spark, sf0001)))
+    keyed = [line for line in text.split("\n")
+             if "Exchange hashpartitioning(accommodation_code" in line]
+    assert len(keyed) == 2
+    assert "FullOuter" in text
+    assert all("remarks" not in line for line in text.split("\n") if "Exchange" in line)
