@@ -18,3 +18,11 @@ def lower_ascii(text: Column) -> Column:
     """A-Z in lower case and all other characters as they are."""
     plain = F.octet_length(text) == F.char_length(text)
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
+def split_words(text: Column, gaps: str) -> Column:
+    """The non-empty pieces of ``text`` between runs of characters that match ``gaps``; null texts have none.
+
+    Splitting takes time in proportion to the text, while collecting matches copies the text for each of them.
+    """
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), gaps), "")

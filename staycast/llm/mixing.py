@@ -1,8 +1,8 @@
 """Mixing the documents of several sources to target weights by systematic sampling.
 
 Every document of a source is expected ``target / source size`` times. Laid end
-to end in order of size, these expectations form a line; one random offset is
-added, and a document is taken once for each whole number its stretch crosses.
+to end in order of size, these expectations form a line; one random offset per
+source is added, and a document is taken once for each whole number its stretch crosses.
 Neighbours on the line have like sizes, so the words taken stay near the target.
 
 Positions on the line come from small cells (source, size class, salt): rows
@@ -15,8 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WORDS = r"[^\x20\x09-\x0D]+"
+from staycast.llm.expressions import split_words
+
+GAPS = r"[\x20\x09-\x0D]+"
 SALTS = 256
+#: Offsets tried for each source.
+TRIALS = 32
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -43,8 +47,19 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
                     F.least(full, F.coalesce(F.col("level") * F.col("weight"), full)).alias("target")))
 
 
-def _crossed(rank: Column, rate: Column, offset: Column) -> Column:
-    return F.floor(offset + rank * rate)
+def _copies(rank: Column, rate: Column, offset: Column) -> Column:
+    """Whole numbers crossed between the end of the row before and the end of this one."""
+    return F.floor(offset + rank * rate) - F.floor(offset + (rank - 1) * rate)
+
+
+def _offsets(placed: DataFrame, seed: int) -> DataFrame:
+    """(source, offset): of ``TRIALS`` evenly spread random offsets, the one whose words come nearest the target."""
+    shift = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 20)) / F.lit(float(TRIALS << 20))
+    taken = placed.groupBy("source").agg(F.first("target").alias("target"), F.array(*[
+        F.sum(_copies(F.col("rank"), F.col("rate"), shift + trial / TRIALS) * F.col("size")) for trial in range(TRIALS)
+    ]).alias("taken"))
+    misses = F.transform("taken", lambda words, trial: F.struct(F.abs(words - F.col("target")).alias("miss"), trial.alias("trial")))
+    return taken.select("source", (shift + F.array_min(misses)["trial"] / TRIALS).alias("offset"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
@@ -56,28 +71,37 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     the seed alone, not on their order or partitioning.
     """
     key = F.xxhash64(F.lit(seed), "doc_id")
+    size = F.size(split_words(F.col("text"), GAPS)).cast("long")
     rows = docs.select("*", F.struct(
-        F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"), F.col("source").alias("source"),
-        key.alias("key"), F.pmod(key, F.lit(SALTS)).alias("salt")).alias("mix"))
+        size.alias("size"), F.col("source").alias("source"), key.alias("key"), F.pmod(key, F.lit(SALTS)).alias("salt")).alias("mix"))
     rows = rows.withColumn("mix", F.col("mix").withField("class", F.floor(4 * F.log2(F.col("mix.size") + F.lit(1.0)))))
-    cell = ["source", "class", "salt"]
-    cells = (rows.groupBy(*[F.col(f"mix.{c}").alias(c) for c in cell])
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("mix.size").alias("words")))
-    before = F.sum("n").over(Window.partitionBy("source").orderBy("class", "salt").rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("mix", F.col("mix").withField(
+        "cell", F.xxhash64(F.col("mix.source").isNull(), "mix.source", "mix.class", "mix.salt")))
+
+    cells = (rows.groupBy("mix.cell").agg(
+        F.first("mix.source").alias("source"), F.first("mix.class").alias("class"), F.first("mix.salt").alias("salt"),
+        F.count(F.lit(1)).alias("n"), F.sum("mix.size").alias("words")))
+    earlier = Window.partitionBy("source").orderBy("class", "salt", "cell").rowsBetween(Window.unboundedPreceding, -1)
     targets = source_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
-    places = (cells.withColumn("before", F.coalesce(before, F.lit(0))).alias("c")
-              .join(targets.alias("t"), F.col("c.source").eqNullSafe(F.col("t.source")))
-              .select(F.struct(*[F.col(f"c.{c}").alias(c) for c in cell], "before", "source_size", "target").alias("place")))
-    inside = Window.partitionBy("mix.source", "mix.class", "mix.salt").orderBy("mix.size", "mix.key", "doc_id")
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    places = (cells.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+              .join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
+              .select("cell", "source", "before", "source_size", "target", rate.alias("rate")))
+
+    inside = Window.partitionBy("mix.cell").orderBy("mix.size", "mix.key", "doc_id")
     ranked = rows.withColumn("mix", F.col("mix").withField("rank", F.row_number().over(inside)))
-    placed = ranked.join(places, F.col("mix.source").eqNullSafe(F.col("place.source"))
-                         & (F.col("mix.class") == F.col("place.class")) & (F.col("mix.salt") == F.col("place.salt")))
-    rate = F.when(F.col("place.source_size") > 0, F.col("place.target") / F.col("place.source_size")).otherwise(F.lit(0.0))
-    offset = F.pmod(F.xxhash64(F.lit(seed), F.lit("offset"), "place.source"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    rank = F.col("mix.rank") + F.col("place.before")
-    return placed.select(*[docs[c] for c in docs.columns], F.struct(
-        F.col("mix.size").alias("size"), F.col("place.source_size").alias("source_size"), F.col("place.target").alias("target"),
-        (_crossed(rank, rate, offset) - _crossed(rank - 1, rate, offset)).alias("copies")).alias("mix"))
+    slim = ranked.select("mix.cell", "mix.size", "mix.rank").join(places, "cell")
+    offsets = _offsets(slim.withColumn("rank", F.col("rank") + F.col("before")), seed)
+    settled = (places.join(offsets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
+               .select("cell", F.struct("before", "source_size", "target", "rate", "offset").alias("place")))
+    placed = ranked.withColumn("cell_of_mix", F.col("mix.cell")).join(
+        settled.withColumnRenamed("cell", "cell_of_place").withColumnRenamed("place", "place_of_mix"),
+        F.col("cell_of_mix") == F.col("cell_of_place"))
+    return placed.select(*[F.col(f"`{c}`") for c in docs.columns], F.struct(
+        F.col("mix.size").alias("size"), F.col("place_of_mix.source_size").alias("source_size"),
+        F.col("place_of_mix.target").alias("target"),
+        _copies(F.col("mix.rank") + F.col("place_of_mix.before"), F.col("place_of_mix.rate"),
+                F.col("place_of_mix.offset")).alias("copies")).alias("mix"))
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
