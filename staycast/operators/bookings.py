@@ -153,8 +153,10 @@ def validate_feed(bookings: DataFrame, accommodations: DataFrame) -> DataFrame:
 
 def feed_lateness(bookings: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
     """Delay between a change and its arrival in the feed, per load month."""
-    delay = (F.unix_micros(F.col("loaded_at").cast("timestamp"))
-             - F.unix_micros(F.col("updated_at").cast("timestamp"))) / 1e6
+    # both times lack a zone, so they are subtracted as they are, whatever the session's zone
+    gap = F.col("loaded_at") - F.col("updated_at")
+    delay = sum(F.extract(F.lit(part), gap).cast("double") * seconds
+                for part, seconds in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)))
     return (bookings
             .select(F.trunc(F.col("loaded_at").cast("date"), "month").alias("load_month"),
                     delay.alias("_delay"))

@@ -20,8 +20,8 @@ EUROPE_LON_MIN, EUROPE_LON_MAX = -10.584508, 31.264335
 
 # Grid cell size in degrees for the coast range join.
 GRID_DEGREES = 0.5
-# Boxes wider than this (near the poles) are limited to it when listing cells.
-MAX_LON_DEGREES = 360.0
+# Longitudes that a coast point can have; boxes near the poles reach beyond them.
+LON_MIN, LON_MAX = -180.0, 180.0
 
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _LINES = r"^(?i)(MULTI)?LINESTRING\s*\((.*)\)$"
@@ -32,11 +32,12 @@ def coastline_points(shapes: DataFrame) -> DataFrame:
 
     One pair of double quotes around the text is dropped; MULTILINESTRING and
     LINESTRING are read, EMPTY and null give nothing. A vertex whose two tokens
-    are not both decimal numbers is left out but keeps its number.
+    are not both decimal numbers is left out but keeps its number. White space of
+    any kind counts as a blank.
     """
-    text = F.trim(F.col("wkt"))
+    text = F.trim(F.regexp_replace("wkt", r"\s+", " "))
     unquoted = F.when(text.startswith('"') & text.endswith('"') & (F.length(text) >= 2),
-                      F.expr("substring(trim(wkt), 2, length(trim(wkt)) - 2)")).otherwise(text)
+                      F.substring(text, F.lit(2), F.length(text) - 2)).otherwise(text)
     body = F.regexp_extract(F.trim(unquoted), _LINES, 2)
     flat = F.regexp_replace(body, r"[()]", "")
     vertices = shapes.select(
@@ -81,10 +82,9 @@ def coast_candidates(boxes: DataFrame, points: DataFrame) -> DataFrame:
     The join is an equi-join on the cell followed by the exact inclusive box
     test, and each (box, point) pair is met in exactly one cell.
     """
-    half = MAX_LON_DEGREES / 2
-    lon_lo = F.greatest(F.col("lon_min"), F.col("longitude") - half)
-    lon_hi = F.least(F.col("lon_max"), F.col("longitude") + half)
-    box_cells = (boxes
+    lon_lo = F.greatest(F.col("lon_min"), F.lit(LON_MIN))
+    lon_hi = F.least(F.col("lon_max"), F.lit(LON_MAX))
+    box_cells = (boxes.filter(lon_lo <= lon_hi)
                  .withColumn("lat_cell", F.explode(F.sequence(_cell("lat_min"), _cell("lat_max"))))
                  .withColumn("lon_cell", F.explode(F.sequence(
                      F.floor(lon_lo / GRID_DEGREES).cast("int"),

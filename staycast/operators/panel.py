@@ -23,6 +23,12 @@ ATTRIBUTES = [
 
 PANEL_COLUMNS = (["accommodation_code", "country", "year", "week", "availability", "revenue",
                   "days_booked", "occupancy"] + ATTRIBUTES)
+# What a stored panel holds, also when it has no rows.
+PANEL_SCHEMA = (
+    "accommodation_code string, country string, year int, week int, availability double, revenue double, "
+    "days_booked bigint, occupancy double, accommodation_type int, number_of_persons int, bedroom_count int, "
+    "bathroom_count int, has_wifi int, has_pool int, has_private_pool int, latitude double, longitude double, "
+    "price double, total2018 double, total2019 double, weeks_in_2019 int")
 
 
 def weekly_booking_facts(nights: DataFrame, week_calendar: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def store_panel(spark: SparkSession, t: Tables, out_dir: str, countries=None,
         nights = _nights(t, missing)
         if write_nights:
             sinks.write_by_country(nights, f"{out_dir}/nights")
-            nights = sinks.read_stored(spark, f"{out_dir}/nights", missing)
+            nights = sinks.read_stored(spark, f"{out_dir}/nights", missing, schema=nights.schema)
         facts = pn.weekly_booking_facts(nights, t.week_calendar)
         panel = pn.weekly_panel(facts, t.availability, t.accommodations, missing)
         sinks.write_by_country(panel, f"{out_dir}/panel")
@@ -111,7 +111,8 @@ def store_panel(spark: SparkSession, t: Tables, out_dir: str, countries=None,
 
 
 def read_panel(spark: SparkSession, out_dir: str, countries=None) -> DataFrame:
-    return sinks.read_stored(spark, f"{out_dir}/panel", countries).select(*pn.PANEL_COLUMNS)
+    """The stored panel; countries without rows give none."""
+    return sinks.read_stored(spark, f"{out_dir}/panel", countries, schema=pn.PANEL_SCHEMA).select(*pn.PANEL_COLUMNS)
 
 
 def weekly_panel_build(spark: SparkSession, base_dir: str, countries=None,
@@ -135,9 +136,10 @@ def panel_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = N
     out_dir = out_dir or new_output_dir(spark, "quarantine")
     store_panel(spark, t, out_dir, write_nights=False)
     panel = read_panel(spark, out_dir)
-    sinks.write_by_country(qa.quarantine_with_country(panel), f"{out_dir}/corrupt")
+    bad = qa.quarantine_with_country(panel)
+    sinks.write_by_country(bad, f"{out_dir}/corrupt")
     sinks.write_by_country(qa.clean_panel(panel), f"{out_dir}/clean")
-    corrupt = spark.read.parquet(f"{out_dir}/corrupt")
+    corrupt = sinks.read_stored(spark, f"{out_dir}/corrupt", schema=bad.schema)
     return corrupt.select(*pn.KEY, "reason", "availability", "revenue", "occupancy",
                           "total2018", "total2019", "accommodation_type")
 
@@ -165,18 +167,16 @@ def training_sets_build(spark: SparkSession, base_dir: str, seed: int = 2019,
     sets = training_sets(trainable, seed).select(
         "accommodation_code", "country", "year", "week", "revenue", "occupancy",
         "is_train", "is_validation")
-    sinks.write_by_country(sets.filter("is_train"), f"{out_dir}/train")
-    sinks.write_by_country(sets.filter("NOT is_train"), f"{out_dir}/test")
-    train = spark.read.parquet(f"{out_dir}/train")
-    test = spark.read.parquet(f"{out_dir}/test")
+    # one write keeps the whole panel plan from running once per side
+    sets.write.mode("overwrite").partitionBy("is_train", "country").parquet(f"{out_dir}/sets")
+    stored = spark.read.schema(sets.schema).parquet(f"{out_dir}/sets")
+    train, test = stored.filter("is_train"), stored.filter("NOT is_train")
     shared = (train.select("accommodation_code").distinct()
               .join(test.select("accommodation_code").distinct(), "accommodation_code")
               .limit(1).count())
     if shared:
         raise AssertionError("train and test share an accommodation")
-    cols = ["accommodation_code", "country", "year", "week", "revenue", "occupancy",
-            "is_train", "is_validation"]
-    return train.select(*cols).unionByName(test.select(*cols))
+    return stored.select(*sets.columns)
 
 
 def split_leakage(spark: SparkSession, base_dir: str, seed: int = 2019) -> DataFrame:

@@ -7,20 +7,9 @@ and a rerun after a stop never touches countries already stored.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _local_listdir(path: str) -> list[str] | None:
-    if "://" in path and not path.startswith("file:"):
-        return None
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if not os.path.isdir(local):
-        return []
-    return os.listdir(local)
-
-
 def write_by_country(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by country, replacing only the countries present."""
     (df.write.mode("overwrite")
@@ -45,20 +34,17 @@ def stored_countries(spark: SparkSession, path: str) -> list[str]:
     Reads the partition folders through the Hadoop file system, so it works on
     any storage Spark can write to.
     """
-    names = _local_listdir(path)
-    if names is None:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(hpath)]
-    return sorted(n.split("=", 1)[1] for n in names if n.startswith("country="))
-
-
-def read_stored(spark: SparkSession, path: str, countries=None, fmt: str = "parquet"):
-    """Read a per-country table back; the country filter prunes partitions."""
-    df = spark.read.format(fmt).load(path)
+    return sorted(n.split("=", 1)[1] for n in list_names(spark, path) if n.startswith("country="))
+
+
+def read_stored(spark: SparkSession, path: str, countries=None, fmt: str = "parquet", schema=None):
+    """Read a per-country table back; the country filter prunes partitions.
+
+    A table written without rows holds no file to take a schema from, so pass
+    the ``schema`` of what was written.
+    """
+    reader = spark.read.format(fmt)
+    df = (reader.schema(schema) if schema is not None else reader).load(path)
     if countries is not None:
         df = df.filter(df["country"].isin(list(countries)))
     return df

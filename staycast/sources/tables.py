@@ -8,6 +8,7 @@ the Parquet scan unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staycast.sources.schemas import TABLES
 
@@ -22,17 +23,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
-def read_delimited(spark: SparkSession, path: str, schema, sep: str = ",",
-                   drop: tuple[str, ...] = ("_c0", "Unnamed: 0")) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, schema, sep: str = ",") -> DataFrame:
     """Read headered CSV or TSV with an explicit schema.
 
-    Exports that saved a row index as their first column carry it under an
-    empty or ``Unnamed: 0`` header; those columns are dropped.
+    Columns are matched by name, so a saved row index or other extra column is
+    left out wherever it stands. Missing columns and values that do not fit
+    their type are null.
     """
-    df = (spark.read.option("header", True).option("sep", sep)
-          .option("mode", "PERMISSIVE").schema(schema).csv(path))
-    present = [c for c in drop if c in df.columns]
-    return df.drop(*present) if present else df
+    df = spark.read.option("header", True).option("sep", sep).option("mode", "PERMISSIVE").csv(path)
+    return df.select(*[(F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType))
+                       .alias(f.name) for f in schema.fields])
 
 
 class Tables:

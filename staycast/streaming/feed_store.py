@@ -55,7 +55,7 @@ class BookingStore:
         return commits[-1] if commits else 0
 
     def watermark(self) -> str | None:
-        """Highest loaded_at applied so far; a restart reads the feed from there."""
+        """Highest loaded_at applied so far, for monitoring."""
         v = self.version()
         if not v:
             return None
@@ -135,9 +135,9 @@ class BookingStore:
         return self.spark.read.parquet(f"{self.snapshot_dir(version)}/current").select(
             *CURRENT_COLUMNS)
 
-    def apply_feed(self, feed: DataFrame) -> Applied | None:
-        """Apply feed rows loaded at or after the watermark (restart-safe)."""
-        mark = self.watermark()
-        rows = feed if mark is None else feed.filter(
-            F.col("loaded_at") >= F.to_timestamp_ntz(F.lit(mark)))
-        return self.apply(rows)
+    def apply_feed(self, feed: DataFrame) -> Applied:
+        """Apply a feed or any part of it; rows already in the history change nothing.
+
+        Old rows can arrive late, so no row is skipped for its load time.
+        """
+        return self.apply(feed)

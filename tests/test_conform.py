@@ -38,10 +38,10 @@ def test_read_delimited_drops_saved_index():
     path = tempfile.mkdtemp(prefix="tsv-") + "/log.tsv"
     with open(path, "w", newline="") as fh:
         w = csv.writer(fh, delimiter="\t")
-        w.writerow(["run_key", "split", "iter", "rmse"])
-        w.writerow(["r1", "test", "0", "1.5"])
-        w.writerow(["r1", "test", "1", "bad"])
+        w.writerow(["", "run_key", "split", "iter", "rmse"])
+        w.writerow(["0", "r1", "test", "0", "1.5"])
+        w.writerow(["1", "r1", "test", "1", "bad"])
     from pyspark.sql import SparkSession
     spark = SparkSession.getActiveSession()
     rows = read_delimited(spark, path, FIT_LOG, sep="\t").collect()
-    assert [(r.iter, r.rmse) for r in rows] == [(0, 1.5), (1, None)]
+    assert [tuple(r) for r in rows] == [("r1", "test", 0, 1.5), ("r1", "test", 1, None)]
