@@ -26,7 +26,7 @@ from staycast.llm.language_id import held_out
 from staycast.llm.storage import stored
 
 DEPTH = 5
-CONTEXT_BITS = 16
+CONTEXT_BITS = 15
 #: Words are broadcast if at least one in ``2 ** WORD_BITS`` training words equals them.
 WORD_BITS = 19
 LOG10_2E = 1 / np.log(10)
