@@ -1,7 +1,8 @@
 """Text quality by votes of the nearest labelled documents.
 
-A text becomes counts of byte trigrams (with case, signs and repeats, which tell
-damaged text apart), hashed to fixed buckets, damped and weighted by rarity. A
+A text becomes counts of byte trigrams (with case and signs, which tell damaged
+text apart), hashed to fixed buckets, damped and weighted by rarity, and the share
+of words that only repeat the word before, which trigrams cannot show. A
 truncated singular value decomposition of the labelled sample turns these into
 short latent vectors. The sample's vectors are broadcast; every text is compared
 with all of them in blocks, and its nearest neighbours vote by similarity.
@@ -20,13 +21,24 @@ from staycast.llm import bytetext
 from staycast.llm.language_id import held_out
 
 BUCKETS, DIMENSIONS = 2048, 48
+COLUMNS = BUCKETS + 1
 #: Most labelled documents that are kept as voters, drawn by a hash of their id.
 SAMPLE = 4096
 NEIGHBOURS = 15
 
 
+def repeated_share(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Share of each text's words that equal the word before."""
+    hashes, firsts = bytetext.words(data, offsets)
+    same = np.zeros(len(hashes) + 1, dtype=bool)
+    same[1:-1] = hashes[1:] == hashes[:-1]
+    same[firsts[:-1]] = False
+    total = np.concatenate([[0], np.cumsum(same)])[firsts]
+    return np.diff(total) / np.maximum(np.diff(firsts), 1)
+
+
 def features(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Damped trigram counts of the texts, a block of rows at a time."""
+    """Damped trigram counts of the texts and, as long as twice all of these, the repeated share; a block of rows at a time."""
     for first, end, data, offsets in bytetext.blocks(texts):
         code = data.astype(np.uint32)
         code[1:] |= data[:-1].astype(np.uint32) << np.uint32(8)
@@ -38,11 +50,13 @@ def features(texts: pa.Array) -> Iterator[np.ndarray]:
         code[second] = data[second] | (data[second - 1].astype(np.uint32) << np.uint32(8))
         bucket = (code * np.uint32(0x9E3779B1)) >> np.uint32(21)
         row = np.repeat(np.arange(end - first), np.diff(offsets))
+        repeated = repeated_share(data, offsets)
         for low in range(0, end - first, 2048):
             high = min(end - first, low + 2048)
             part = slice(offsets[low], offsets[high])
             counts = np.bincount((row[part] - low) * BUCKETS + bucket[part], minlength=(high - low) * BUCKETS)
-            yield np.log1p(counts.reshape(-1, BUCKETS)).astype(np.float32)
+            damped = np.log1p(counts.reshape(-1, BUCKETS)).astype(np.float32)
+            yield np.column_stack([damped, 2 * np.linalg.norm(damped, axis=1) * repeated[low:high]]).astype(np.float32)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -68,7 +82,7 @@ def train(docs: DataFrame, labels: DataFrame) -> dict:
     quality = sample["quality"].to_numpy(dtype=np.float32)
     if not len(sample):
         return {"quality": quality}
-    rows = np.frombuffer(b"".join(sample["features"]), dtype=np.float16).reshape(-1, BUCKETS).astype(np.float32)
+    rows = np.frombuffer(b"".join(sample["features"]), dtype=np.float16).reshape(-1, COLUMNS).astype(np.float32)
     rarity = np.log((1 + len(rows)) / (1 + (rows > 0).sum(axis=0))).astype(np.float32) + 1
     rows = _unit(rows * rarity)
     _, axes = np.linalg.eigh(rows.T @ rows)
