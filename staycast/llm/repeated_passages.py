@@ -1,9 +1,11 @@
 """Passages that several documents share, by content-defined chunking.
 
-A gear hash rolls over the last 16 bytes and cuts wherever it falls below a
-limit, so cuts depend only on nearby text and line up again after an insertion.
-Every cut opens a chunk that runs to the first cut at least ``MIN_CHUNK`` bytes
-on. Chunks are compared by digest; chunks that occur in several documents and
+A gear hash rolls over the last 16 bytes and cuts wherever it is the smallest of
+some ``REACH`` neighbouring values, so cuts depend only on nearby text, line up
+again after an insertion and lie at most ``REACH`` bytes apart. Every cut opens
+a chunk that runs to the first cut at least ``MIN_CHUNK`` bytes on. A shared
+passage is thus covered but for some 16 bytes and three gaps, however its text
+hashes. Chunks are compared by digest; chunks that occur in several documents and
 touch or overlap within a document form one repeated passage.
 """
 
@@ -18,21 +20,32 @@ from pyspark.sql import functions as F
 
 from staycast.llm import bytetext
 
-#: Mean distance between cuts, and the least length of a chunk, in bytes.
-CUT_EVERY, MIN_CHUNK = 24, 48
+#: Greatest distance between cuts (half of it on average), and the least length of a chunk, in bytes.
+REACH, MIN_CHUNK = 32, 48
 WINDOW = 16
+_DOUBLINGS = [1 << i for i in range(REACH.bit_length() - 1)]
 _GEAR = np.random.default_rng(11).integers(0, 2**16, 256, dtype=np.uint16)
 
 
 def cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut positions of all documents of a block; their ends are cuts as well."""
+    """Cut positions of all documents of a block; their ends are cuts as well.
+
+    A run of one repeated byte has a cut at its start only.
+    """
     rolled = _GEAR[data]
     for step in (1, 2, 4, 8):
         rolled[step:] = rolled[step:] + (rolled[:-step] << np.uint16(step))
-    inside = rolled < 2**16 // CUT_EVERY
-    for shift in range(WINDOW - 1):  # windows that would reach into the document before
-        early = offsets[:-1] + shift
-        inside[early[early < offsets[1:]]] = False
+    rolled |= np.uint16(1)
+    least = rolled.copy()  # of the REACH values from each position on
+    for step in _DOUBLINGS:
+        np.minimum(least[:-step], least[step:], out=least[:-step])
+    for near in [offsets[:-1] + i for i in range(WINDOW - 1)] + [offsets[1:] - i for i in range(1, REACH)]:
+        inner = (near >= offsets[:-1]) & (near < offsets[1:])
+        least[near[inner]] = 0  # these values also come from a neighbouring document
+    for step in _DOUBLINGS:  # now the greatest of those that cover each position
+        least[step:] = np.maximum(least[step:], least[:-step])
+    inside = rolled == least
+    inside[1:] &= rolled[1:] != rolled[:-1]
     return np.union1d(np.flatnonzero(inside) + 1, offsets)
 
 

@@ -72,6 +72,18 @@ def test_repeated_passages_are_found_after_insertions(spark):
         assert rows[r.doc_id - 1][1].encode()[r.start: r.end].decode() in shared and r.first_doc == 1
 
 
+def test_no_passage_of_fifty_words_is_missed(spark):
+    rng = random.Random(2)
+    def fresh(n):
+        return " ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(n))
+    rows = []
+    for i in range(300):
+        shared = fresh(51) if i % 10 else "again and " * 26
+        rows += [(2 * i, fresh(9) + " " + shared + " " + fresh(9)), (2 * i + 1, fresh(5) + " " + shared + " " + fresh(20))]
+    got = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in got.select("doc_id").distinct().collect()} == set(range(600))
+
+
 def test_contamination_matches_window_search(spark):
     items = [(1, "a b c d e f g h i j k l m n a b c"), (2, "One"), (3, None), (4, "..."), (5, "x y z u v w p")]
     rows = [(1, "A, b c d e f g h i j k l m n"), (2, None), (3, ""), (4, "one two"), (5, "x y z u v w pp x y z u v w p"), (6, "éOne Éone " * 9)]
