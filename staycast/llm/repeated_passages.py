@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from staycast.llm import bytetext
 
 #: Greatest distance between cuts (half of it on average), and the least length of a chunk, in bytes.
-REACH, MIN_CHUNK = 32, 48
+REACH, MIN_CHUNK = 48, 48
 WINDOW = 16
-_DOUBLINGS = [1 << i for i in range(REACH.bit_length() - 1)]
+#: Shifts that widen a window of one value to REACH values.
+_WIDENINGS = [1, 2, 4, 8, 16, REACH - 32]
 _GEAR = np.random.default_rng(11).integers(0, 2**16, 256, dtype=np.uint16)
 
 
@@ -37,12 +38,12 @@ def cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         rolled[step:] = rolled[step:] + (rolled[:-step] << np.uint16(step))
     rolled |= np.uint16(1)
     least = rolled.copy()  # of the REACH values from each position on
-    for step in _DOUBLINGS:
+    for step in _WIDENINGS:
         np.minimum(least[:-step], least[step:], out=least[:-step])
     for near in [offsets[:-1] + i for i in range(WINDOW - 1)] + [offsets[1:] - i for i in range(1, REACH)]:
         inner = (near >= offsets[:-1]) & (near < offsets[1:])
         least[near[inner]] = 0  # these values also come from a neighbouring document
-    for step in _DOUBLINGS:  # now the greatest of those that cover each position
+    for step in _WIDENINGS:  # now the greatest of those that cover each position
         least[step:] = np.maximum(least[step:], least[:-step])
     inside = rolled == least
     inside[1:] &= rolled[1:] != rolled[:-1]
