@@ -48,21 +48,41 @@ def _probe_keys(line: Column, length: Column) -> list[Column]:
     return keys
 
 
-def line_links(lines: DataFrame) -> DataFrame:
-    """(a, b) for all pairs of different lines within ``EDITS`` edits; ``lines`` has ``hash`` and ``line``, repeats allowed."""
-    length = F.char_length("line")
-    def keyed(keys: list[Column], name: str) -> DataFrame:
-        return lines.select(F.col("hash").alias(name), F.explode(F.array(*keys)).alias("key"))
-    pairs = (keyed(_index_keys(F.col("line"), length), "a").distinct()
-             .join(keyed(_probe_keys(F.col("line"), length), "b").distinct(), "key").where("a != b")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    pairs = stored(pairs, "line-pairs")
+def _near(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of line hashes whose lines are within ``EDITS`` edits."""
+    pairs = stored(pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     named = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
-    texts = lines.join(named, "hash", "left_semi").groupBy("hash").agg(F.first("line").alias("line"))
+    texts = texts.join(named, "hash", "left_semi")
     return (pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
             .where(F.levenshtein("line_a", "line_b", EDITS) >= 0).select("a", "b"))
 
 
+def line_classes(lines: DataFrame) -> DataFrame:
+    """(node, component) of all lines linked by chains of at most ``EDITS`` edits; ``lines`` has ``hash`` and ``line``, repeats allowed.
+
+    Each line first meets only the smallest and the largest hash indexed under
+    its keys, which joins most of a large group of variants. Then lines under
+    keys with more entries meet all of those that are not yet in their class, so no
+    link between classes is missed and a group is not expanded into its pairs.
+    """
+    texts = stored(lines.groupBy("hash").agg(F.first("line").alias("line")), "line-texts")
+    length, line = F.char_length("line"), F.col("line")
+    entries = (texts.select(F.explode(F.array(*_index_keys(line, length))).alias("key"), "hash")
+               .groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.count(F.lit(1)).alias("n")))
+    # A line's own index keys come first among the keys that it probes.
+    probes = texts.select("hash", F.posexplode(F.array_distinct(F.array(*_index_keys(line, length), *_probe_keys(line, length)))).alias("at", "key"))
+    met = stored(probes.join(entries, "key").where("low != hash or high != hash"), "line-keys")
+    links = stored(_near(met.select(F.col("hash").alias("a"), F.explode(F.array("low", "high")).alias("b")), texts), "line-links")
+    classes = components(links).withColumnsRenamed({"node": "hash", "component": "class"})
+    crowded = (met.where("n > 2").select("key", "hash", "at").join(classes, "hash", "left")
+               .select("key", "hash", "at", F.coalesce("class", "hash").alias("class")))
+    indexed = crowded.where(F.col("at") <= EDITS).select(
+        F.col("key").alias("own_key"), F.col("hash").alias("a"), F.col("class").alias("class_a"))
+    rest = (crowded.select("key", F.col("hash").alias("b"), F.col("class").alias("class_b"))
+            .join(indexed, F.expr("key = own_key and class_a != class_b")).select("a", "b"))
+    return components(links.unionByName(_near(rest, texts)))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     return (docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
             .where(F.char_length("line") >= MIN_LINE).withColumn("hash", F.xxhash64("line")))
@@ -78,7 +98,7 @@ def deduplicate_lines(docs: DataFrame) -> DataFrame:
     """
     lines = _lines(docs.select("doc_id", "text"))
     place = F.struct("doc_id", "at")
-    links = stored(components(line_links(lines.select("hash", "line"))), "line-classes")
+    links = stored(line_classes(lines.select("hash", "line")), "line-classes")
     kinds = lines.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     named = links.withColumnsRenamed({"node": "hash", "component": "class"})
     kinds = stored(kinds.join(named, "hash", "left").where("class is not null or first != last"), "line-kinds")
