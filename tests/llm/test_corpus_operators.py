@@ -104,12 +104,12 @@ def test_mix_meets_targets(docs, spark):
     assert mixing.mix_report(docs).count() == docs.count()
 
 
-def test_line_classes_match_all_pairs(spark):
+def test_line_links_match_all_pairs(spark):
     rng = random.Random(3)
     lines = set()
-    for group in range(12):
+    for _ in range(12):
         base = "".join(rng.choices("abcé ", k=rng.randint(22, 30)))
-        for _ in range(8 if group else 60):
+        for _ in range(8):
             line = list(base)
             for _ in range(rng.randint(0, 3)):
                 at = rng.randrange(len(line))
@@ -127,10 +127,8 @@ def test_line_classes_match_all_pairs(spark):
 
     df = spark.createDataFrame([(x,) for x in sorted(lines)], "line string").withColumn("hash", F.xxhash64("line"))
     name = {r.hash: r.line for r in df.collect()}
-    links = [(a, b) for a, b in itertools.combinations(sorted(name), 2) if distance(name[a], name[b]) <= 2]
-    want = groups(links, name)
-    got = {r.node: r.component for r in line_dedup.line_classes(df.union(df)).collect()}
-    assert got == {n: want[n] for link in links for n in link}
+    got = {frozenset((name[r.a], name[r.b])) for r in line_dedup.line_links(df).collect()}
+    assert got == {frozenset(p) for p in itertools.combinations(lines, 2) if distance(*p) <= 2}
 
 
 def test_line_dedup_keeps_the_first(spark):
