@@ -4,8 +4,12 @@ A line within ``EDITS`` edits of another must hold one of that line's
 ``EDITS + 1`` equal segments unchanged, shifted by at most the edits made before
 it. Each line is therefore indexed by its segments and probes, for each possible
 length of a shorter partner, the few substrings where such a segment can lie.
-Pairs that share a segment are confirmed with Spark's banded edit distance.
-Everything is a DataFrame expression, join or aggregate.
+This finds the lines that can have a partner at all, without forming pairs:
+most lines have none. For the lines found, bits tell which characters and pairs
+of characters occur an odd number of times. An edit changes few of them, so the
+join on segments drops lines that share a third of their text but differ in
+more bits. Spark's banded edit distance confirms the rest. Everything is a
+DataFrame expression, join or aggregate.
 """
 
 from __future__ import annotations
@@ -38,7 +42,7 @@ def _index_keys(line: Column, length: Column) -> list[Column]:
 
 
 def _probe_keys(line: Column, length: Column) -> list[Column]:
-    """Substrings that can equal segment ``i`` of a line that is ``gap`` characters shorter."""
+    """Substrings that can equal segment ``i`` of a line that is ``gap`` characters shorter; its own segments for no gap."""
     keys = []
     for gap in range(EDITS + 1):
         for i in range(EDITS + 1):
@@ -48,17 +52,50 @@ def _probe_keys(line: Column, length: Column) -> list[Column]:
     return keys
 
 
+def _odd_counts(items: Column) -> Column:
+    """A bit for each item of an array that occurs an odd number of times; some items share a bit."""
+    return F.aggregate(items, F.lit(0).cast("long"), lambda bits, item: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(item), F.lit(64)))))
+
+
+def _with_contents(lines: DataFrame) -> DataFrame:
+    """Adds ``content``: the length and the odd counts of characters and of pairs of neighbouring characters."""
+    chars = F.split("line", "")
+    pairs = F.zip_with(chars, F.slice(chars, 2, F.size(chars)), lambda a, b: F.concat(a, b))
+    return lines.withColumn("content", F.struct(F.char_length("line").alias("length"), _odd_counts(chars).alias("chars"),
+                                                _odd_counts(F.filter(pairs, F.isnotnull)).alias("pairs")))
+
+
+def _can_be_near(a: Column, b: Column) -> Column:
+    """False only for contents of lines more than ``EDITS`` edits apart.
+
+    A replaced character changes two counts of characters and four of pairs; an added or removed one, one and three.
+    """
+    gap = F.abs(a.length - b.length)
+    def differ(name: str) -> Column:
+        return F.bit_count(a[name].bitwiseXOR(b[name]))
+    return (differ("chars") <= 2 * EDITS - gap) & (differ("pairs") <= 4 * EDITS - gap)
+
+
+def _with_partners(lines: DataFrame) -> DataFrame:
+    """Distinct lines that share a segment with a different line."""
+    keyed = lines.select("hash", F.explode(F.array(*_probe_keys(F.col("line"), F.char_length("line")))).alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low != high").select("key")
+    found = keyed.join(shared, "key", "left_semi").select("hash").distinct()
+    return lines.join(found, "hash", "left_semi").groupBy("hash").agg(F.first("line").alias("line"))
+
+
 def line_links(lines: DataFrame) -> DataFrame:
     """(a, b) for all pairs of different lines within ``EDITS`` edits; ``lines`` has ``hash`` and ``line``, repeats allowed."""
+    lines = stored(_with_contents(_with_partners(lines)), "line-partners")
     length = F.char_length("line")
-    def keyed(keys: list[Column], name: str) -> DataFrame:
-        return lines.select(F.col("hash").alias(name), F.explode(F.array(*keys)).alias("key"))
-    pairs = (keyed(_index_keys(F.col("line"), length), "a").distinct()
-             .join(keyed(_probe_keys(F.col("line"), length), "b").distinct(), "key").where("a != b")
+    def keyed(keys: list[Column], end: str) -> DataFrame:
+        return lines.select(F.col("hash").alias(end), F.col("content").alias(f"content_{end}"), F.explode(F.array(*keys)).alias("key"))
+    near = (F.col("a") != F.col("b")) & _can_be_near(F.col("content_a"), F.col("content_b"))
+    index, probes = keyed(_index_keys(F.col("line"), length), "a"), keyed(_probe_keys(F.col("line"), length), "b")
+    pairs = (index.join(probes, (index.key == probes.key) & near)
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    pairs = stored(pairs, "line-pairs")
-    named = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
-    texts = lines.join(named, "hash", "left_semi").groupBy("hash").agg(F.first("line").alias("line"))
+    texts = lines.select("hash", "line")
     return (pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
             .where(F.levenshtein("line_a", "line_b", EDITS) >= 0).select("a", "b"))
 
