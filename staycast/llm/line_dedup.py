@@ -78,10 +78,13 @@ def _can_be_near(a: Column, b: Column) -> Column:
 
 
 def _with_partners(lines: DataFrame) -> DataFrame:
-    """Distinct lines that share a segment with a different line."""
+    """Distinct lines that share a segment with a different line.
+
+    The shared keys are stored first: Spark then knows their size and need not shuffle all keys again while they are few.
+    """
     keyed = lines.select("hash", F.explode(F.array(*_probe_keys(F.col("line"), F.char_length("line")))).alias("key"))
     shared = keyed.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low != high").select("key")
-    found = keyed.join(shared, "key", "left_semi").select("hash").distinct()
+    found = keyed.join(stored(shared, "line-keys"), "key", "left_semi").select("hash").distinct()
     return lines.join(found, "hash", "left_semi").groupBy("hash").agg(F.first("line").alias("line"))
 
 
