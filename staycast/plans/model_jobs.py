@@ -91,13 +91,13 @@ def weekly_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stored_training_rows(spark: SparkSession, t: Tables, out_dir: str, seed: int = 2019) -> DataFrame:
-    """Weekly feature rows with the train/test/validation split, stored once."""
+    """Weekly feature rows with the train/test/validation split, stored once by country, as models read them."""
     path = f"{out_dir}/weekly_rows"
+    trainable = qa.trainable_weeks(qa.clean_panel(build_panel(t)))
+    rows = training_sets(feature_rows_from(trainable, t), seed)
     if not sinks.exists(spark, f"{path}/_SUCCESS"):
-        trainable = qa.trainable_weeks(qa.clean_panel(build_panel(t)))
-        rows = training_sets(feature_rows_from(trainable, t), seed)
-        rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        rows.write.mode("overwrite").partitionBy("country").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def _countries(rows: DataFrame, countries) -> list[str]:

@@ -80,11 +80,18 @@ def booking_feed_validation(spark: SparkSession, base_dir: str, out_dir: str | N
     return stored.select("booking_id", "updated_at", "loaded_at", "reason")
 
 
-def build_panel(t: Tables, countries=None) -> DataFrame:
-    """The panel plan for the chosen countries (all by default), not stored."""
+def build_panel(t: Tables, countries=None, code: str | None = None) -> DataFrame:
+    """The panel plan for the chosen countries (all by default), not stored.
+
+    With ``code``, only that accommodation's bookings and weeks enter the joins.
+    """
     countries = list(countries or bk.ALL_COUNTRIES)
-    facts = _facts(t, countries)
-    return pn.weekly_panel(facts, t.availability, t.accommodations, countries)
+    confirmed, availability = _confirmed(t, countries), t.availability
+    if code is not None:
+        mine = F.col("accommodation_code") == code
+        confirmed, availability = confirmed.filter(mine), availability.filter(mine)
+    facts = pn.weekly_booking_facts(bk.booking_nights(confirmed), t.week_calendar)
+    return pn.weekly_panel(facts, availability, t.accommodations, countries)
 
 
 def store_panel(spark: SparkSession, t: Tables, out_dir: str, countries=None,

@@ -108,8 +108,8 @@ def property_drilldown(spark: SparkSession, base_dir: str, code: str = "DE-00000
     """All panel weeks of one accommodation, flagging idle weeks on sale."""
     t = Tables(spark, base_dir)
     country = code.split("-", 1)[0]
-    panel = build_panel(t, [country] if country in bk.ALL_COUNTRIES else None)
-    return (panel.filter(F.col("accommodation_code") == code)
+    panel = build_panel(t, [country] if country in bk.ALL_COUNTRIES else None, code)
+    return (panel
             .select("accommodation_code", "year", "week", "availability", "revenue", "occupancy",
                     ((F.col("availability") > 0) & (F.col("revenue") == 0)).alias("idle_week")))
 

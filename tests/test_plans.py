@@ -2,7 +2,7 @@
 
 import pytest
 
-from staycast.plans import geo_jobs, panel_jobs, report_jobs
+from staycast.plans import geo_jobs, model_jobs, panel_jobs, report_jobs
 
 
 def plan_text(df) -> str:
@@ -40,3 +40,18 @@ def test_panel_join_reuses_aggregate_partitioning(spark, sf0001):
     assert len(keyed) == 2
     assert "FullOuter" in text
     assert all("remarks" not in line for line in text.split("\n") if "Exchange" in line)
+
+
+def test_drilldown_reads_one_accommodation(spark, sf0001):
+    text = plan_text(report_jobs.property_drilldown(spark, sf0001))
+    join = text.index("FullOuter")
+    # both sides of the join are filtered below it
+    assert text[join:].count("= DE-0000001-01)") >= 2
+
+
+def test_training_rows_are_stored_by_country(spark, sf0001, tmp_path):
+    from staycast.sources.tables import Tables
+    rows = model_jobs.stored_training_rows(spark, Tables(spark, sf0001), str(tmp_path))
+    again = model_jobs.stored_training_rows(spark, Tables(spark, sf0001), str(tmp_path))
+    assert rows.count() == again.count() == model_jobs.weekly_feature_rows(spark, sf0001).count() > 0
+    assert "PartitionFilters: [isnotnull(country" in plan_text(rows.filter("country = 'DE'"))
