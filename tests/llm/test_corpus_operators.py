@@ -1,7 +1,9 @@
 """Corpus operators against brute force, round trips and held-out accuracy on small made-up texts."""
 
 import collections
+import functools
 import itertools
+import math
 import random
 
 import numpy as np
@@ -163,8 +165,12 @@ def test_languages_and_quality_on_held_out_texts(spark):
 
 
 def test_context_tree_gives_probabilities(docs, texts):
-    model = context_tree.train(docs)
-    assert np.allclose((10 ** model["score"][1:].astype(float)).sum(axis=1), 1, atol=1e-4)
+    seen = context_tree.count_values(docs, context_tree._grams)
+    context = F.shiftright("value", 8)
+    every = seen.select(context.alias("c")).distinct().select(F.explode(F.sequence(F.shiftleft("c", 8), F.shiftleft("c", 8) + 255)).alias("value"))
+    scores = context_tree.gram_scores(every.join(seen, "value", "left").fillna(0, "n"))
+    sums = scores.groupBy(context).agg(F.sum(F.pow(F.lit(10.0), "score")).alias("p")).toPandas()["p"]
+    assert len(sums) > 1000 and np.allclose(sums, 1, atol=1e-9)
     got = context_tree.score_texts(docs, docs).collect()
     counts = collections.Counter(w for t in texts for w in (t or "").encode().lower().split())
     total, kinds = counts.total() + len(texts), len(counts) + 2  # the end of a text and unseen words
@@ -174,6 +180,50 @@ def test_context_tree_gives_probabilities(docs, texts):
         assert r.n_tokens == r.n_known == len(words) + 1 and r.base_score == pytest.approx(want) and r.score < 0
 
 
+def test_rare_contexts_count(spark):
+    """Scores equal context-tree weighting worked out node by node, also for contexts seen twice in 300,000 bytes."""
+    training, asked = ["ab" * 150_000, "zebra quilt", "zebra quick"], ["zebra quit", "", "new"]
+    counts = collections.Counter()
+    for text in training:
+        padded = bytes(5) + text.encode() + b"\0"
+        for (context, byte), n in collections.Counter((padded[i - 5: i], padded[i]) for i in range(5, len(padded))).items():
+            for depth, level in itertools.product(range(6), range(8)):
+                counts[context[5 - depth:], level, byte >> (8 - level), (byte >> (7 - level)) & 1] += n
+    longer = collections.defaultdict(set)
+    for context, level, node, _ in counts:
+        if context:
+            longer[context[1:], level, node].add(context)
+
+    def own(context, *node):
+        zeros, ones = counts[context, *node, 0], counts[context, *node, 1]
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    @functools.cache
+    def coded(context, *node):
+        if len(context) == 5:
+            return own(context, *node)
+        return np.logaddexp(own(context, *node), sum(coded(c, *node) for c in longer[context, *node])) - math.log(2)
+
+    def one(context, depth, *node):
+        short = context[5 - depth:]
+        mean = (counts[short, *node, 1] + 0.5) / (counts[short, *node, 0] + counts[short, *node, 1] + 1)
+        if depth == 5:
+            return mean
+        stop = math.exp(own(short, *node) - math.log(2) - coded(short, *node))
+        return stop * mean + (1 - stop) * one(context, depth + 1, *node)
+
+    want = []
+    for text in asked:
+        padded, total = bytes(5) + text.encode() + b"\0", 0
+        for i, level in itertools.product(range(5, len(padded)), range(8)):
+            p = one(padded[i - 5: i], 0, level, padded[i] >> (8 - level))
+            total += math.log10(p if (padded[i] >> (7 - level)) & 1 else 1 - p)
+        want.append(total)
+    frames = [spark.createDataFrame(list(enumerate(x)), "doc_id long, text string") for x in (asked, training)]
+    got = {r.doc_id: r.score for r in context_tree.score_texts(*frames).collect()}
+    assert [got[i] for i in range(3)] == pytest.approx(want, abs=1e-6)
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(4)
     rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(400)] + [(1000, [1.0] * 8), (1001, [1.0] * 8), (1002, None), (1003, [0.0] * 8), (1004, [float("nan")] * 8)]
