@@ -19,7 +19,7 @@ from staycast.llm.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text in any of the languages that the corpus names."""
+    """Drop documents that are not in any of the languages that the corpus names, or have no text."""
     return in_known_language(docs, train(docs))
 
 

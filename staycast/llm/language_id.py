@@ -24,6 +24,9 @@ BUCKET_BITS = 16
 SWITCH = 12.0
 BLOCK = 1 << 22
 UNKNOWN = "und"
+#: A text is foreign if its letters score worse on average than training text by the first number, plus the
+#: second over the root of their count, since short texts vary more.
+FOREIGN = 1.0, 14.0
 
 #: Script of a UTF-8 lead byte: 0 continuation or other, 1 Latin, 2 Greek, 3 Cyrillic, 4 Armenian and Hebrew,
 #: 5 Arabic and neighbours, 6 Indic and South-East Asian, 7 Japanese kana and Han, 8 Hangul.
@@ -91,7 +94,8 @@ def train(labelled: DataFrame) -> dict:
     scores = np.log(grams / grams.sum(axis=1, keepdims=True)).astype(np.float32)
     allowed = scripts >= 0.001 * np.maximum(scripts.sum(axis=1, keepdims=True), 1)
     allowed[:, 0] = True
-    return {"langs": langs, "scores": scores, "allowed": allowed}
+    usual = (table[:, :size] * scores).sum(axis=1) / np.maximum(table[:, :size].sum(axis=1), 1)
+    return {"langs": langs, "scores": scores, "allowed": allowed, "usual": usual}
 
 
 def _path(scores: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -122,8 +126,11 @@ def _path(scores: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return label
 
 
-def label_words(data: np.ndarray, offsets: np.ndarray, model: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Language index, start and end of each word, and each document's first word."""
+def label_words(data: np.ndarray, offsets: np.ndarray, model: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Language index, start and end of each word, each document's first word, and how much worse than usual each word scores.
+
+    The last is infinite for words in a script that no language of the model uses.
+    """
     buckets, starts, ends, firsts = _trigrams(data, offsets)
     scores = np.zeros((len(starts), len(model["langs"])), dtype=np.float32)
     if len(starts):
@@ -132,32 +139,40 @@ def label_words(data: np.ndarray, offsets: np.ndarray, model: dict) -> tuple[np.
         for k in range(len(model["langs"])):
             scores[:, k] = np.add.reduceat(np.append(model["scores"][k][buckets], np.float32(0)), edges)[::2]
         scores -= 1e4 * ~model["allowed"].T[script]
-    return _path(scores, firsts), starts, ends, firsts
+    label = _path(scores, firsts)
+    loss = model["usual"][label] * (ends - starts) - scores[np.arange(len(label)), label]
+    if len(starts):
+        loss[~model["allowed"].any(axis=0)[script]] = np.inf
+    return label, starts, ends, firsts, loss
 
 
-def _labels(texts: pa.Array, model: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Language and share of letters for each text."""
+def _labels(texts: pa.Array, model: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language and share of letters for each text, and whether its letters look like a language of the model."""
     langs = np.array([*model["langs"], UNKNOWN], dtype=object)
-    names, shares = [np.zeros(0, dtype=object)], [np.zeros(0)]
+    names, shares, familiar = [np.zeros(0, dtype=object)], [np.zeros(0)], [np.zeros(0, dtype=bool)]
     for first, end, data, offsets in bytetext.blocks(texts, BLOCK):
-        label, starts, ends, firsts = label_words(data, offsets, model)
+        label, starts, ends, firsts, loss = label_words(data, offsets, model)
         document = np.repeat(np.arange(end - first), np.diff(firsts))
         letters = np.zeros((end - first, len(langs)))
         np.add.at(letters, (document, label), ends - starts)
         total = letters.sum(axis=1)
+        usable = np.isfinite(loss)
+        size = np.bincount(document[usable], (ends - starts)[usable], end - first)
+        lost = np.bincount(document[usable], loss[usable], end - first)
+        familiar.append((2 * size >= total) & (lost <= FOREIGN[0] * size + FOREIGN[1] * np.sqrt(size)))
         plain = np.concatenate([[0], np.cumsum(SCRIPT[bytetext.LOWER[data]] * (data < 128))])[offsets]
         for d in np.flatnonzero((total > 0) & (np.diff(plain) == 0)):  # no a-z: other characters may be signs only
             if not any(c.isalpha() for c in data[offsets[d]: offsets[d + 1]].tobytes().decode("utf-8", "replace")):
                 letters[d] = total[d] = 0
         names.append(langs[np.where(total > 0, letters.argmax(axis=1), len(langs) - 1)])
         shares.append(letters.max(axis=1) / np.maximum(total, 1))
-    return np.concatenate(names), np.concatenate(shares)
+    return np.concatenate(names), np.concatenate(shares), np.concatenate(familiar)
 
 
 def _predict(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, shares = _labels(batch.column(1), model.value)
+            names, shares, _ = _labels(batch.column(1), model.value)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(shares)], names=["doc_id", "lang_pred", "score"])
 
     return run
@@ -166,7 +181,8 @@ def _predict(model):
 def _known(model, text: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(_labels(batch.column(text), model.value)[0] != UNKNOWN))
+            names, _, familiar = _labels(batch.column(text), model.value)
+            yield batch.filter(pa.array((names != UNKNOWN) & familiar))
 
     return run
 
@@ -183,7 +199,10 @@ def identify(docs: DataFrame, model: dict) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, model: dict) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, whose text is in a language of the model."""
+    """The rows of ``docs``, all columns unchanged, whose text is in a language of the model.
+
+    Texts mostly in other scripts are left out, and those whose letters follow each other as in none of the languages.
+    """
     if not model["langs"]:
         return docs.limit(0)
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -164,6 +164,16 @@ def test_languages_and_quality_on_held_out_texts(spark):
     assert len(scores) == len(rows) and np.mean([scores[i].predicted == (i % 3 != 0) for i in range(200) if scores[i].held_out]) > 0.95
 
 
+def test_foreign_texts_are_not_in_a_known_language(spark):
+    rng = random.Random(6)
+    parts = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "len", "gt", "fö"], "other": ["qux", "zyv", "wj"], "script": ["сло", "во", "да"]}
+    rows = [(i, " ".join("".join(rng.choices(parts[kind], k=3)) for _ in range(30)), kind if len(kind) == 2 else None)
+            for i in range(200) for kind in [["aa", "bb"][i % 2] if i < 190 else ["other", "script"][i % 2]]] + [(900, None, None), (901, "12 ..", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language_id.in_known_language(df, language_id.train(df))
+    assert {r.doc_id for r in kept.collect()} == set(range(190))
+
+
 def test_context_tree_gives_probabilities(docs, texts):
     seen = context_tree.count_values(docs, context_tree._grams)
     context = F.shiftright("value", 8)
