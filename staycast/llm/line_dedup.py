@@ -1,4 +1,4 @@
-"""Lines that repeat, exactly or within two edits, across a corpus.
+"""Lines that repeat across a corpus: exactly, or within two edits if they are not short.
 
 A line within ``EDITS`` edits of another must hold one of that line's
 ``EDITS + 1`` equal segments unchanged, shifted by at most the edits made before
@@ -21,7 +21,7 @@ from staycast.llm.graph import components
 from staycast.llm.storage import stored
 
 EDITS = 2
-#: Shorter lines are common phrases, headings or markup and always stay.
+#: Two edits can make a different phrase of a shorter line, so those must be equal.
 MIN_LINE = 20
 
 
@@ -105,7 +105,7 @@ def line_links(lines: DataFrame) -> DataFrame:
 
 def _lines(docs: DataFrame) -> DataFrame:
     return (docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-            .where(F.char_length("line") >= MIN_LINE).withColumn("hash", F.xxhash64("line")))
+            .where(F.col("line").rlike(r"\S")).withColumn("hash", F.xxhash64("line")))
 
 
 def deduplicate_lines(docs: DataFrame) -> DataFrame:
@@ -113,12 +113,12 @@ def deduplicate_lines(docs: DataFrame) -> DataFrame:
 
     Lines that are equal or linked by chains of at most two edits form a class;
     its first line, by doc_id and position, stays and the others go. Lines under
-    20 characters always stay. Null texts stay null and have no lines. Rows with
+    20 characters are linked only if they are equal. Blank lines stay. Null texts stay null and have no lines. Rows with
     the same doc_id and text keep the same lines.
     """
     lines = _lines(docs.select("doc_id", "text"))
     place = F.struct("doc_id", "at")
-    links = stored(components(line_links(lines.select("hash", "line"))), "line-classes")
+    links = stored(components(line_links(lines.where(F.char_length("line") >= MIN_LINE).select("hash", "line"))), "line-classes")
     kinds = lines.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     named = links.withColumnsRenamed({"node": "hash", "component": "class"})
     kinds = stored(kinds.join(named, "hash", "left").where("class is not null or first != last"), "line-kinds")

@@ -136,7 +136,13 @@ def test_line_links_match_all_pairs(spark):
 def test_line_dedup_keeps_the_first(spark):
     rows = [(1, "a line that is long enough\nshort\nsecond line of the text"), (2, "a line that is lung enough\nshort"), (3, None), (4, "")]
     got = {r.doc_id: r.text for r in line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1: rows[0][1], 2: "short", 3: None, 4: ""}
+    assert got == {1: rows[0][1], 2: "", 3: None, 4: ""}
+
+
+def test_short_lines_go_only_if_equal(spark):
+    rows = [(1, "Home\n\nAbout us\n \nHome"), (2, "Home\n\nAbout me\n \nAbout us"), (3, "Hone")]
+    got = {r.doc_id: r.text for r in line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: "Home\n\nAbout us\n ", 2: "\nAbout me\n ", 3: "Hone"}
 
 
 def test_chat_format_reads_back(spark):
