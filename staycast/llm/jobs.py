@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.llm import (chat_format, context_tree, decontamination, language_id, line_dedup, mixing, near_duplicates,
-                          neighbours, quality, repeated_passages)
+from staycast.llm import (chat_format, context_tree, decontamination, fingerprints, language_id, line_dedup, mixing,
+                          near_duplicates, neighbours, quality, repeated_passages, spelling, token_alignment)
+from staycast.llm.storage import stored
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,6 +60,22 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     return found.select("doc_id", F.col("lines.total").alias("n_lines"), F.col("lines.dropped").alias("n_dropped"), "text")
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Common forms and roots of the words of all documents, with known misspellings among them."""
+    words = stored(spelling.word_counts(_table(spark, data_dir, "documents")), "words")
+    return spelling.spelling_variants(words)
+
+
+def tokenizer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies align in each document."""
+    return token_alignment.token_alignment(_table(spark, data_dir, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints of four-word shingles differ in at most four bits."""
+    return fingerprints.fingerprint_groups(_table(spark, data_dir, "documents"), width=4)
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Sizes and digests of formatted conversations, read back from the training text."""
     return chat_format.format_report(conversations)
