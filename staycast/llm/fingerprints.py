@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycast.llm.graph import components
@@ -97,9 +97,9 @@ def _links_between_groups(grouped: DataFrame) -> DataFrame:
     """
     members = (grouped.select(F.struct("size", "component", "bits").alias("member"), F.explode(_near_cells(F.col("bits"))).alias("cell"))
                .where("cell is not null").repartition("cell"))
-    mixed = (members.groupBy("cell").agg(F.max("member").alias("top"), F.min("member").alias("bottom"))
-             .where("top.component != bottom.component").select("cell", F.col("top.component").alias("largest")))
-    others = members.join(mixed, "cell").where("member.component != largest").select("cell", F.col("member").alias("other"))
+    cell = Window.partitionBy("cell")
+    others = (members.withColumn("top", F.max("member").over(cell)).withColumn("bottom", F.min("member").over(cell))
+              .where("top.component != bottom.component and member.component != top.component").select("cell", F.col("member").alias("other")))
     return (others.join(members, "cell")
             .where((F.col("other.component") != F.col("member.component")) & (_differing_bits("other.bits", "member.bits") <= MOST_BITS))
             .select(F.col("other.component").alias("a"), F.col("member.component").alias("b")).distinct())
