@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staycast.functions.columns import code_in_countries, country_of
+from staycast.functions.columns import code_in_countries, country_of, sum_or_zero
 from staycast.sources.schemas import BOOKINGS
 
 FEED_COLUMNS = [f.name for f in BOOKINGS.fields]
@@ -165,3 +165,53 @@ def feed_lateness(bookings: DataFrame, late_after_hours: float = 24.0) -> DataFr
                  F.count_if(F.col("_delay") > late_after_hours * 3600).alias("late_rows"),
                  (F.max("_delay") / 3600.0).alias("max_delay_hours"),
                  F.count_if(F.col("_delay") < 0).alias("negative_delay_rows")))
+
+
+PACE_DAYS = [0, 30, 60, 90, 180]
+
+
+def booking_states(bookings: DataFrame) -> DataFrame:
+    """Every state that a booking was in, with the time span in which it held.
+
+    A state is the version with some updated_at and, among those, the greatest
+    loaded_at. It holds from updated_at until the next later one (``until``, null
+    for the last). If different rows tie, the booking has no status in that span.
+    Both windows lie within one booking, so the distinct rows move only once.
+    """
+    rows = (bookings.select("booking_id", "accommodation_code", "booking_status", "arrival_date", "amount", "updated_at", "loaded_at",
+                            row_fingerprint(bookings).alias("_row")).distinct().repartition("booking_id"))
+    change = Window.partitionBy("booking_id", "updated_at")
+    last = change.orderBy(F.col("loaded_at").desc())
+    latest = rows.withColumn("_rank", F.rank().over(last)).filter("_rank = 1")
+    single = (latest.withColumn("_ties", F.count(F.lit(1)).over(change)).withColumn("_place", F.row_number().over(last))
+              .filter("_place = 1").withColumn("booking_status", F.when(F.col("_ties") == 1, F.col("booking_status"))))
+    following = F.lead("updated_at").over(Window.partitionBy("booking_id").orderBy("updated_at"))
+    return single.withColumn("until", following).drop("_row", "_rank", "_ties", "_place", "loaded_at")
+
+
+def booking_pace(states: DataFrame, days_before: list[int] | None = None) -> DataFrame:
+    """Confirmed bookings and revenue per country and arrival month, as known at fixed times before the month.
+
+    One pass over the ``states`` of all bookings: each state adds to the cut-off
+    times of its own arrival month that fall into its span. Months in which no
+    time has a booking are left out; the others have a row for each time.
+    """
+    days_before = days_before or PACE_DAYS
+    confirmed = (states.filter((F.col("booking_status") == CONFIRMED_STATUS) & F.col("arrival_date").isNotNull())
+                 .withColumn("month", F.trunc("arrival_date", "month")))
+
+    def held(days: int | None):
+        if days is None:
+            return F.col("until").isNull()
+        cut = F.date_sub("month", days).cast("timestamp_ntz")
+        return (F.col("updated_at") <= cut) & (F.col("until").isNull() | (F.col("until") > cut))
+
+    sums = [F.struct(F.count_if(held(d)).alias("bookings"), sum_or_zero(F.when(held(d), F.col("amount"))).alias("amount"))
+            for d in [*days_before, None]]
+    months = (confirmed.groupBy(country_of().alias("country"), "month").agg(F.array(*sums).alias("sums"))
+              .filter(F.exists("sums", lambda s: s["bookings"] > 0)))
+    times = F.array(*[F.struct(F.lit(d).alias("days_before"), F.col("sums")[i]["bookings"].alias("bookings"),
+                               F.col("sums")[i]["amount"].alias("amount")) for i, d in enumerate(days_before)])
+    final = F.col("sums")[len(days_before)]
+    return (months.select("country", "month", final["bookings"].alias("final_bookings"), final["amount"].alias("final_amount"), F.inline(times))
+            .select("country", "month", "days_before", "bookings", "amount", "final_bookings", "final_amount"))

@@ -66,14 +66,16 @@ def distinct_keys(df: DataFrame, col: str) -> DataFrame:
 
 def lookup_elevation(points: DataFrame, tiles: DataFrame, lat: str = "latitude",
                      lon: str = "longitude") -> DataFrame:
-    """Elevation per point from a grid table ``(lat_cell, lon_cell, elevation)``.
+    """Points with their grid cell and its elevation from ``tiles`` (lat_cell, lon_cell, elevation).
 
-    Points snap to the nearest 3-arc-second cell; points outside the grid keep
-    a null elevation.
+    A point belongs to the nearest cell, halves away from zero. It keeps a null
+    elevation if a coordinate is missing or the grid lacks the cell or its
+    height. Repeated rows of a cell count once, so every point stays one row.
+    Only cells that hold points are aggregated: the grid is usually far larger.
     """
-    snapped = points.withColumns({
-        "lat_cell": F.round(F.col(lat) * CELLS_PER_DEGREE).cast("int"),
-        "lon_cell": F.round(F.col(lon) * CELLS_PER_DEGREE).cast("int")})
-    return (snapped.join(tiles.select("lat_cell", "lon_cell", "elevation"),
-                         ["lat_cell", "lon_cell"], "left")
-            .drop("lat_cell", "lon_cell"))
+    cells = ["lat_cell", "lon_cell"]
+    placed = points.withColumns({cell: F.round(F.col(c) * CELLS_PER_DEGREE).try_cast("bigint")
+                                 for cell, c in zip(cells, (lat, lon))})
+    heights = (tiles.join(placed.select(*cells).distinct(), cells, "left_semi")
+               .groupBy(*cells).agg(F.max("elevation").alias("elevation")))
+    return placed.join(heights, cells, "left")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.functions.columns import country_of, haversine_km, radius_dlat, radius_dlon
+from staycast.functions.columns import EARTH_RADIUS_KM, country_of, haversine_km, radius_dlat, radius_dlon, safe_div
 
 # European bounding box used to clip the world coastline (inclusive bounds).
 EUROPE_LAT_MIN, EUROPE_LAT_MAX = 36.080757, 71.147963
@@ -162,3 +162,43 @@ def elevation_enrichment(parsed: DataFrame, accommodations: DataFrame) -> DataFr
             .select("accommodation_code", "elevation",
                     F.coalesce("replies", F.lit(0)).cast("bigint").alias("replies"),
                     F.coalesce("usable_replies", F.lit(0)).cast("bigint").alias("usable_replies")))
+
+
+def neighbour_pairs(places: DataFrame, km: float = 30.0, neighbours: DataFrame | None = None) -> DataFrame:
+    """Pairs of different places at most ``km`` apart by great-circle distance: (accommodation_code, near_code, distance_km).
+
+    Positions become points on a sphere in a grid of cubes with ``km`` long edges.
+    Places that close lie in the same or in touching cubes, also across the poles
+    and the antimeridian, so an equi-join on the cube meets every pair once.
+    ``neighbours`` limits the second side, by default to all ``places``.
+    """
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    on_axes = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+    # A hair wider than km, so that rounding never parts two places that are exactly km away.
+    axes = {f"_{axis}": F.floor(value * (EARTH_RADIUS_KM / (km * (1 + 1e-9)))) for axis, value in zip("xyz", on_axes, strict=True)}
+    placed = places.select("accommodation_code", "latitude", "longitude").withColumns(axes)
+    other = (neighbours if neighbours is not None else places).select("accommodation_code", "latitude", "longitude").withColumns(axes)
+    for axis in axes:
+        placed = placed.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    other = other.select(F.col("accommodation_code").alias("near_code"), F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), *axes)
+    distance = haversine_km("latitude", "longitude", "_lat", "_lon")
+    return (placed.join(other, list(axes)).filter(F.col("accommodation_code") != F.col("near_code"))
+            .withColumn("distance_km", distance).filter(F.col("distance_km") <= km).select("accommodation_code", "near_code", "distance_km"))
+
+
+def local_benchmark(accommodations: DataFrame, km: float = 30.0) -> DataFrame:
+    """Each accommodation's 2019 revenue per week on sale beside the median of its neighbours within ``km``.
+
+    Positions that lack a coordinate or are 0/0 are unknown: they have no
+    neighbours and are nobody's. Neighbours without weeks on sale are left out.
+    """
+    weekly = F.col("total2019") / F.when(F.col("weeks_in_2019") > 0, F.col("weeks_in_2019"))
+    rated = accommodations.select("accommodation_code", "latitude", "longitude", weekly.alias("revenue_per_week"))
+    located = rated.filter(~((F.col("latitude") == 0) & (F.col("longitude") == 0)))
+    sold = located.filter(F.col("revenue_per_week").isNotNull())
+    revenue = sold.select(F.col("accommodation_code").alias("near_code"), F.col("revenue_per_week").alias("_near"))
+    medians = (neighbour_pairs(located, km, sold).join(revenue, "near_code").groupBy("accommodation_code")
+               .agg(F.count(F.lit(1)).alias("neighbours"), F.median("_near").alias("neighbour_median")))
+    return (rated.join(medians, "accommodation_code", "left")
+            .select("accommodation_code", "revenue_per_week", F.coalesce("neighbours", F.lit(0)).cast("bigint").alias("neighbours"),
+                    "neighbour_median", safe_div("revenue_per_week", "neighbour_median").alias("ratio")))

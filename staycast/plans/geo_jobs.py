@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.operators import geo
+from staycast.operators.conform import lookup_elevation
 from staycast.session import new_output_dir
 from staycast.sources import sinks
 from staycast.sources.tables import Tables
@@ -45,6 +46,18 @@ def nearest_coast(spark: SparkSession, base_dir: str, km: float = 30.0) -> DataF
     return nearest_coast_table(Tables(spark, base_dir), km)
 
 
+def elevation_by_position(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Terrain height at each accommodation's coordinates, from the elevation grid."""
+    t = Tables(spark, base_dir)
+    points = t.accommodations.select("accommodation_code", "latitude", "longitude")
+    return lookup_elevation(points, t.elevation_tiles).select("accommodation_code", "lat_cell", "lon_cell", "elevation")
+
+
+def local_revenue_benchmark(spark: SparkSession, base_dir: str, km: float = 30.0) -> DataFrame:
+    """2019 revenue per week on sale of each accommodation beside that of its neighbours within ``km``."""
+    return geo.local_benchmark(Tables(spark, base_dir).accommodations, km)
+
+
 def coastal_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accommodations near the coast per country."""
     return geo.coastal_counts(nearest_coast(spark, base_dir))

@@ -13,6 +13,7 @@ from staycast.operators import blockings as bl
 from staycast.operators import bookings as bk
 from staycast.operators import evaluation as ev
 from staycast.operators import fitlog as fl
+from staycast.operators import gaps
 from staycast.operators import profile as pr
 from staycast.operators import splits as sp
 from staycast.plans.panel_jobs import NIGHT_COLUMNS, _nights, build_panel
@@ -217,6 +218,12 @@ def blocked_days_by_month(spark: SparkSession, base_dir: str,
     return bl.blocked_days_by_month(bl.blocked_days(t.blockings, as_of), t.blockings)
 
 
+def sellable_gaps(spark: SparkSession, base_dir: str, as_of: str | dt.date = "2020-01-20") -> DataFrame:
+    """Unsold runs of nights between stays, and how many of those nights could have been sold."""
+    t = Tables(spark, base_dir)
+    return gaps.sellable_gaps(_nights(t), t.week_calendar, t.availability, bl.blocked_days(t.blockings, as_of))
+
+
 def blocked_booked_conflicts(spark: SparkSession, base_dir: str,
                              as_of: str | dt.date = "2020-01-20") -> DataFrame:
     """Booked nights falling on blocked days."""
@@ -273,6 +280,11 @@ def annual_folds(spark: SparkSession, base_dir: str, country: str = "DE", k: int
 
 # Booking behaviour ------------------------------------------------------------
 
+def booking_pace(spark: SparkSession, base_dir: str, days_before: list[int] | None = None) -> DataFrame:
+    """Bookings and revenue on the books at fixed times before each arrival month, and finally."""
+    return bk.booking_pace(bk.booking_states(Tables(spark, base_dir).bookings), days_before)
+
+
 def lead_time_profile(spark: SparkSession, base_dir: str, far_ahead_days: int = 90) -> DataFrame:
     """How far ahead confirmed stays are booked, per country and arrival month.
 

@@ -137,6 +137,12 @@ FORECASTS = _schema(
     ("scored_at", TimestampNTZType()),
 )
 
+ELEVATION_TILES = _schema(
+    ("lat_cell", LongType()),
+    ("lon_cell", LongType()),
+    ("elevation", DoubleType()),
+)
+
 TABLES = {
     "bookings": BOOKINGS,
     "week_calendar": WEEK_CALENDAR,
@@ -149,6 +155,7 @@ TABLES = {
     "market_listings": MARKET_LISTINGS,
     "fit_log": FIT_LOG,
     "forecasts": FORECASTS,
+    "elevation_tiles": ELEVATION_TILES,
 }
 
 RUN_LOG = _schema(

@@ -7,9 +7,11 @@ the Parquet scan unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
+from staycast.operators.conform import snake_case_columns
 from staycast.sources.schemas import TABLES
 
 
@@ -23,15 +25,34 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
-def read_delimited(spark: SparkSession, path: str, schema, sep: str = ",") -> DataFrame:
-    """Read headered CSV or TSV with an explicit schema.
+def _typed(text: Column, kind: DataType) -> Column:
+    """Text as a value of ``kind``, null where it is none; whole numbers may be written as 3.0."""
+    if isinstance(kind, StringType):
+        return text
+    value = text.try_cast(kind)
+    if isinstance(kind, IntegralType):
+        number = text.try_cast("double")
+        value = F.coalesce(value, F.when(number == F.floor(number), number.try_cast(kind)))
+    return value
 
-    Columns are matched by name, so a saved row index or other extra column is
-    left out wherever it stands. Missing columns and values that do not fit
-    their type are null.
+
+def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
+    """Read headered CSV or TSV exports with an explicit schema.
+
+    Text may stand in quotes, and quoted text may hold separators, doubled quotes
+    and line breaks; every value comes back as it was, with its white space and
+    letter case. Empty fields are null, and so are columns that the file lacks and
+    values that do not fit their type. Header names are matched without regard to
+    case, spaces or dashes, so "Booking ID" is booking_id. A saved row index or
+    another extra column is left out wherever it stands.
+
+    As a record may span lines, each file is read by one task: large exports
+    should come in several files, which may all lie in the folder ``path``.
     """
-    df = spark.read.option("header", True).option("sep", sep).option("mode", "PERMISSIVE").csv(path)
-    return df.select(*[(F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType))
+    df = (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
+          .option("multiLine", True).option("lineSep", "\n").option("mode", "PERMISSIVE").csv(path))
+    df = snake_case_columns(df)
+    return df.select(*[(_typed(F.col(f"`{f.name}`"), f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType))
                        .alias(f.name) for f in schema.fields])
 
 

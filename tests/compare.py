@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = ["bookings", "week_calendar", "availability", "accommodations", "coast_shapes",
           "elevation_replies", "blockings", "partner_listings", "market_listings", "fit_log",
-          "forecasts"]
+          "forecasts", "elevation_tiles"]
 
 
 def duck(base_dir: str, sql: str) -> pd.DataFrame:
