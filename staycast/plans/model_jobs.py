@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 import logging
+from dataclasses import replace
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
@@ -21,7 +22,6 @@ from staycast.ml import features as fx
 from staycast.ml import training as tr
 from staycast.operators import annual as an
 from staycast.operators import bookings as bk
-from staycast.operators import evaluation as ev
 from staycast.operators import quality as qa
 from staycast.operators import splits as sp
 from staycast.plans import geo_jobs
@@ -46,10 +46,6 @@ GRID_L2 = [0.0001, 0.0005, 0.01, 0.05, 0.1]
 GRID_ROUNDS = [1500, 2000, 2500, 5000]
 GRID_DEPTHS = [10, 16]
 
-# Annual model settings: depth 10, rate 0.05, 25 rows per leaf, 0.75 row and
-# feature sampling, up to 25,000 rounds with early stopping, seed 2019.
-ANNUAL_LOSS = "squared"
-
 
 def _to_log(c):
     """Sign-preserving log1p: yearly revenue is heavily right-skewed."""
@@ -58,8 +54,13 @@ def _to_log(c):
 
 def _from_log(c):
     return F.signum(c) * F.expm1(F.abs(c))
-ANNUAL_PARAMS = tr.BoostParams(learning_rate=0.05, rounds=25000, depth=10, l2=0.0,
+
+
+# Annual model: each fold keeps the number of rounds that predicts its own rows best.
+ANNUAL_PARAMS = tr.BoostParams(learning_rate=0.1, rounds=60, depth=5, l2=0.0,
                                min_leaf_rows=25, subsample=0.75, feature_share="0.75", seed=2019)
+# Settings whose number of rounds the cross-validated curve helps to choose.
+CURVE_PARAMS = tr.BoostParams(learning_rate=0.1, rounds=60, depth=5)
 # Distance filled in for accommodations without a coast point, annual model.
 ANNUAL_NO_COAST = 1000.0
 # Distance filled in for accommodations without a coast point, weekly model.
@@ -96,7 +97,7 @@ def stored_training_rows(spark: SparkSession, t: Tables, out_dir: str, seed: int
     trainable = qa.trainable_weeks(qa.clean_panel(build_panel(t)))
     rows = training_sets(feature_rows_from(trainable, t), seed)
     if not sinks.exists(spark, f"{path}/_SUCCESS"):
-        rows.write.mode("overwrite").partitionBy("country").parquet(path)
+        rows.hint("rebalance", "country").write.mode("overwrite").partitionBy("country").parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -254,60 +255,6 @@ def country_training_run(spark: SparkSession, base_dir: str, countries=None, gri
     return weekly_model_grid(spark, base_dir, wanted, grid, out_dir, parallelism, rows=rows)
 
 
-def saved_model_scoring(spark: SparkSession, base_dir: str, target: str = "revenue",
-                        country: str = "DE", learning_rate: float = 0.01, rounds: int = 1000,
-                        l2: float = 0.01, depth: int = 10, model_root: str | None = None,
-                        out_dir: str | None = None) -> DataFrame:
-    """Score a country's test weeks with a stored model; store weekly and per-accommodation roll-ups.
-
-    Without ``model_root`` the named model is first trained and stored.
-    """
-    t = Tables(spark, base_dir)
-    out_dir = out_dir or new_output_dir(spark, "scoring")
-    params = tr.BoostParams(learning_rate=learning_rate, rounds=rounds, l2=l2, depth=depth)
-    rows = stored_training_rows(spark, t, out_dir)
-    if model_root is None:
-        model_root = f"{out_dir}/models"
-        fit_weekly_models(rows, [country], [target], params, model_root)
-    path = tr.model_path(model_root, country, target, params)
-    test = rows.filter((F.col("country") == country) & ~F.col("is_train"))
-    scored = predict_rows(test, path, target).drop("country")
-    scored.write.mode("overwrite").parquet(f"{out_dir}/scored")
-    stored = spark.read.parquet(f"{out_dir}/scored")
-    keyed = stored.withColumn("model_key", F.lit(f"{country}_{target}_{params.key()}"))
-    ev.weekly_rollup(keyed, ["model_key", "target"]).write.mode("overwrite").parquet(
-        f"{out_dir}/weekly_rollup")
-    ev.property_rollup(keyed, ["model_key", "target"]).write.mode("overwrite").parquet(
-        f"{out_dir}/property_rollup")
-    rmse, _ = tr.rmse_and_ratio(stored, "actual", "predicted")
-    log.info("scored %s %s %s: rmse %s", country, target, params.key(), rmse)
-    return stored.select("accommodation_code", "year", "week", "target", "actual", "predicted")
-
-
-def transfer_scoring(spark: SparkSession, base_dir: str, source: str = "DE",
-                     target_country: str = "FR", out_dir: str | None = None) -> DataFrame:
-    """Apply one country's default weekly models to another country's weeks."""
-    t = Tables(spark, base_dir)
-    out_dir = out_dir or new_output_dir(spark, "transfer")
-    rows = stored_training_rows(spark, t, out_dir)
-    fitted = fit_weekly_models(rows, [source], TARGETS, tr.WEEKLY_DEFAULT, f"{out_dir}/models")
-    target_rows = rows.filter((F.col("country") == target_country) & (F.col("revenue") >= 0))
-    results = []
-    for _, target, path in fitted:
-        scored = predict_rows(target_rows, path, target)
-        results.append(ev.regression_metrics(scored, ["target"]))
-    if not results:
-        return spark.createDataFrame(
-            [], "source_country string, target_country string, target string, rows bigint, "
-                "rmse double, mae double, mean_relative_error double, mean_ratio double")
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select(F.lit(source).alias("source_country"),
-                      F.lit(target_country).alias("target_country"), "target", "rows", "rmse",
-                      "mae", "mean_relative_error", "mean_ratio")
-
-
 # Scenarios --------------------------------------------------------------------
 
 def scenario_rows(accommodations: DataFrame, year: int = 2020, weeks: int = 52) -> DataFrame:
@@ -324,60 +271,30 @@ def scenario_weeks(spark: SparkSession, base_dir: str, year: int = 2020) -> Data
     return scenario_rows(Tables(spark, base_dir).accommodations, year)
 
 
-def scenario_annual_estimate(spark: SparkSession, base_dir: str, year: int = 2020,
-                             out_dir: str | None = None) -> DataFrame:
-    """Yearly revenue estimate per profile: its 52 scenario weeks scored by its country's model."""
-    t = Tables(spark, base_dir)
-    out_dir = out_dir or new_output_dir(spark, "scenario")
-    rows = stored_training_rows(spark, t, out_dir)
-    fitted = fit_weekly_models(rows, _countries(rows, None), ["revenue"], tr.WEEKLY_DEFAULT,
-                               f"{out_dir}/models")
-    elevation = geo_jobs.elevation_table(t).select("accommodation_code", "elevation")
-    profiles = (scenario_rows(t.accommodations, year)
-                .join(elevation, "accommodation_code", "left")
-                .withColumn("country", country_of()))
-    parts = []
-    for country, target, path in fitted:
-        mine = profiles.filter(F.col("country") == country)
-        parts.append(tr.score(tr.load_model(path), mine, target))
-    if not parts:
-        return spark.createDataFrame([], "accommodation_code string, year int, weeks int, "
-                                         "estimated_revenue double")
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    return (scored.groupBy("accommodation_code", "year")
-            .agg(F.count(F.lit(1)).cast("int").alias("weeks"),
-                 F.sum("predicted_revenue").alias("estimated_revenue")))
-
-
 def cv_round_curve(spark: SparkSession, base_dir: str, country: str = "DE",
-                   target: str = "revenue", k: int = 3, params: tr.BoostParams = tr.WEEKLY_DEFAULT,
+                   target: str = "revenue", k: int = 3, params: tr.BoostParams = CURVE_PARAMS,
                    out_dir: str | None = None) -> DataFrame:
     """Mean and spread over k accommodation folds of held-out RMSE per boosting round.
 
-    Each fold's model is fitted on the other folds, with the held-out fold
-    monitoring early stopping; the curve covers the rounds every fold reached.
+    Each fold's model grows all rounds on the other folds; then every number of
+    rounds is scored, so the curve has one row for each.
     """
     t = Tables(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "cv-curve")
     rows = stored_training_rows(spark, t, out_dir)
     train = sp.assign_folds(rows.filter((F.col("country") == country) & F.col("is_train")),
-                            k=k, seed=params.seed).cache()
+                            k=k, seed=params.seed)
+    feature_model = tr.fit_feature_model(train, fx.WEEKLY_12) if train.limit(1).count() else None
+    if feature_model:
+        train = feature_model.transform(train).select(target, "fold", "features")
+    train = train.cache()
 
     def fit(fold):
-        data = train.withColumn("_held", F.col("fold") == fold)
-        model = tr.fit_regression(data, fx.WEEKLY_12, target, params, validation="_held")
-        gbt = model.stages[-1]
-        prep = model.stages[:-1]
-        feats = data
-        for stage in prep:
-            feats = stage.transform(feats)
-        held = feats.filter(F.col("_held"))
-        rest = feats.filter(~F.col("_held"))
-        test_mse = gbt.evaluateEachIteration(held, "squared") if held.limit(1).count() else []
-        train_mse = gbt.evaluateEachIteration(rest, "squared") if rest.limit(1).count() else []
-        return test_mse, train_mse
+        held, rest = train.filter(F.col("fold") == fold), train.filter(F.col("fold") != fold)
+        if not (held.limit(1).count() and rest.limit(1).count()):
+            return [], []
+        trees = tr.fit_on_vectors(feature_model, rest, target, params).stages[-1]
+        return trees.evaluateEachIteration(held, "squared"), trees.evaluateEachIteration(rest, "squared")
 
     curves = [c for c in tr.run_parallel(list(range(k)), fit, k) if c[0] and c[1]]
     train.unpersist()
@@ -440,10 +357,11 @@ def annual_revenue_model(spark: SparkSession, base_dir: str, country: str = "DE"
     train = rows.filter(~F.col("is_holdout"))
     folds = sorted(r[0] for r in train.select("fold").distinct().collect())
 
+    feature_model = tr.fit_feature_model(train, fx.ANNUAL_10) if folds else None
+
     def fit(fold):
         data = train.withColumn("_held", F.col("fold") == fold)
-        model = tr.fit_regression(data, fx.ANNUAL_10, "log_target", params, validation="_held",
-                                  loss=ANNUAL_LOSS)
+        model = tr.fit_best_rounds(feature_model, feature_model.transform(data), "log_target", params, "_held")
         tr.save_model(model, f"{out_dir}/fold_models/fold={fold + 1}")
         pred = tr.score(model, data.filter("_held"), "log_target").select(
             "accommodation_code", _from_log(F.col("predicted_log_target")).alias("predicted_target"))
@@ -461,8 +379,7 @@ def annual_revenue_model(spark: SparkSession, base_dir: str, country: str = "DE"
     if folds:
         trees = int(np.mean([m.stages[-1].getNumTrees for m, _, _ in results]))
         refit_params = tr.BoostParams(**{**params.__dict__, "rounds": max(1, trees)})
-        refit = tr.fit_regression(train, fx.ANNUAL_10, "log_target", refit_params,
-                                  loss=ANNUAL_LOSS)
+        refit = tr.fit_on_vectors(feature_model, feature_model.transform(train), "log_target", refit_params)
         tr.save_model(refit, f"{out_dir}/refit_model")
         holdout_pred = tr.score(refit, rows.filter("is_holdout"), "log_target").select(
             "accommodation_code",
@@ -539,11 +456,10 @@ def annual_linear_coefficients(spark: SparkSession, base_dir: str, country: str
 def random_search_annual(spark: SparkSession, base_dir: str, trials: int = 20, folds: int = 5,
                          seed: int = 2019, country: str = "DE", out_dir: str | None = None,
                          parallelism: int = 8) -> DataFrame:
-    """Random search over leaves, depth, leaf size and l2, scored by 5-fold MAE.
+    """Random search over depth, rows per leaf and the share of rows per tree, scored by 5-fold MAE.
 
-    Draws come from a seeded generator on the driver (a handful of numbers).
-    Spark's trees have no leaf-count or l2 setting, so those draws are logged
-    with each trial while depth and leaf size drive the fit.
+    Draws come from a seeded generator on the driver (a handful of numbers), and
+    every drawn setting takes effect in the fit.
     """
     t = Tables(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "random-search")
@@ -551,32 +467,29 @@ def random_search_annual(spark: SparkSession, base_dir: str, trials: int = 20, f
     train = sp.assign_folds(rows.filter(~F.col("is_holdout")).drop("fold"), k=folds,
                             seed=seed).withColumn("log_target", _to_log(F.col("target"))).cache()
     rng = np.random.default_rng(seed)
-    draws = [(i + 1, int(rng.integers(10, 101)), int(rng.integers(3, 13)),
-              int(rng.integers(5, 51)), float(10 ** rng.uniform(-4, 0))) for i in range(trials)]
+    draws = [(i + 1, int(rng.integers(2, 9)), int(rng.integers(5, 51)), round(float(rng.uniform(0.5, 1.0)), 3)) for i in range(trials)]
     present = sorted(r[0] for r in train.select("fold").distinct().collect())
 
+    feature_model = tr.fit_feature_model(train, fx.ANNUAL_10) if present else None
+
     def score_trial(draw):
-        trial, leaves, depth, min_rows, l2 = draw
-        params = tr.BoostParams(**{**ANNUAL_PARAMS.__dict__, "depth": depth,
-                                   "min_leaf_rows": min_rows, "l2": l2})
+        trial, depth, min_rows, share = draw
+        params = replace(ANNUAL_PARAMS, depth=depth, min_leaf_rows=min_rows, subsample=share)
         errors = []
         for fold in present:
-            data = train.withColumn("_held", F.col("fold") == fold)
-            model = tr.fit_regression(data, fx.ANNUAL_10, "log_target", params, validation="_held",
-                                      loss=ANNUAL_LOSS)
-            pred = tr.score(model, data.filter("_held"), "log_target")
-            err = F.abs(_from_log(F.col("predicted_log_target")) - F.col("target"))
-            errors.append(pred.agg(F.avg(err)).first()[0])
+            data = feature_model.transform(train.withColumn("_held", F.col("fold") == fold))
+            model = tr.fit_best_rounds(feature_model, data, "log_target", params, "_held")
+            pred = model.stages[-1].transform(data.filter("_held"))
+            errors.append(pred.agg(F.avg(F.abs(_from_log(F.col("prediction")) - F.col("target")))).first()[0])
         errors = [e for e in errors if e is not None]
-        return trial, leaves, depth, min_rows, l2, (float(np.mean(errors)) if errors else None)
+        return trial, depth, min_rows, share, (float(np.mean(errors)) if errors else None)
 
     results = tr.run_parallel(draws, score_trial, parallelism)
     train.unpersist()
-    scored = [r for r in results if r[5] is not None]
-    best = min(scored, key=lambda r: (r[5], r[0]))[0] if scored else None
+    scored = [r for r in results if r[-1] is not None]
+    best = min(scored, key=lambda r: (r[-1], r[0]))[0] if scored else None
     out = [(*r, r[0] == best) for r in results]
-    return spark.createDataFrame(out, "trial int, leaves int, depth int, min_leaf_rows int, "
-                                      "l2 double, cv_mae double, best boolean")
+    return spark.createDataFrame(out, "trial int, depth int, min_leaf_rows int, subsample double, cv_mae double, best boolean")
 
 
 # Cancellation classifier ------------------------------------------------------
@@ -616,9 +529,7 @@ def cancellation_classifier(spark: SparkSession, base_dir: str, k: int = 5,
     feats = CLASSIFIER_CATEGORICAL + CLASSIFIER_NUMERIC
 
     def fit(fold):
-        model = fx.feature_pipeline(feats, tr.classifier(params, "label"),
-                                    categorical=CLASSIFIER_CATEGORICAL).fit(
-            rows.filter(F.col("fold") != fold))
+        model = tr.fit_classifier(rows.filter(F.col("fold") != fold), feats, "label", params, CLASSIFIER_CATEGORICAL)
         pred = model.transform(rows.filter(F.col("fold") == fold))
         return pred.select("booking_id", "label",
                            vector_to_array("probability")[1].alias("probability"))
