@@ -202,9 +202,10 @@ def in_known_language(docs: DataFrame, model: dict) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, whose text is in a language of the model.
 
     Texts mostly in other scripts are left out, and those whose letters follow each other as in none of the languages.
+    A model without languages, as from documents that name none, can rule out only texts without a letter.
     """
     if not model["langs"]:
-        return docs.limit(0)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.mapInArrow(_known(shared, docs.columns.index("text")), docs.schema)
 

@@ -180,6 +180,12 @@ def test_foreign_texts_are_not_in_a_known_language(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(190))
 
 
+def test_documents_without_any_named_language_are_kept(spark):
+    df = spark.createDataFrame([(1, "some words", None), (2, "éà", None), (3, "12 --", None), (4, None, None)], "doc_id long, text string, lang string")
+    kept = language_id.in_known_language(df, language_id.train(df))
+    assert {r.doc_id for r in kept.collect()} == {1, 2}
+
+
 def test_context_tree_gives_probabilities(docs, texts):
     seen = context_tree.count_values(docs, context_tree._grams)
     context = F.shiftright("value", 8)
