@@ -15,10 +15,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from staycast.plans import feed_jobs, geo_jobs, model_jobs, panel_jobs, report_jobs
+from staycast.plans import comparison_jobs, feed_jobs, geo_jobs, import_jobs, model_jobs, panel_jobs, report_jobs
 from staycast.session import build_session
 
-MODULES = [panel_jobs, feed_jobs, geo_jobs, report_jobs, model_jobs]
+MODULES = [import_jobs, panel_jobs, feed_jobs, geo_jobs, report_jobs, model_jobs, comparison_jobs]
 
 
 def jobs() -> dict:
