@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycast.functions.columns import code_in_countries, country_of, sum_or_zero
+from staycast.operators.calendar import calendar_days
 from staycast.sources.schemas import BOOKINGS
 
 FEED_COLUMNS = [f.name for f in BOOKINGS.fields]
@@ -65,20 +66,21 @@ def current_bookings(bookings: DataFrame, keep: list[str] | None = None) -> Data
     return latest_versions(slim.distinct()).drop("_row")
 
 
-def latest_versions(distinct_rows: DataFrame) -> DataFrame:
-    """Pick the latest of distinct version rows (fingerprint column ``_row``).
+def mark_latest(distinct_rows: DataFrame) -> DataFrame:
+    """Adds ``versions``, the number of distinct rows of each booking, and ``is_latest``.
 
-    ``versions`` counts the distinct rows of each booking; bookings whose
-    latest rows tie on (updated_at, loaded_at) are left out.
+    A row is the latest if no other row of its booking has an equal or greater
+    (updated_at, loaded_at); bookings whose last rows tie have no latest row.
     """
     by_booking = Window.partitionBy("booking_id")
-    latest_first = by_booking.orderBy(F.col("updated_at").desc(), F.col("loaded_at").desc())
-    ranked = (distinct_rows
-              .withColumn("versions", F.count(F.lit(1)).over(by_booking).cast("int"))
-              .withColumn("_rank", F.rank().over(latest_first))
-              .filter(F.col("_rank") == 1)
-              .withColumn("_ties", F.count(F.lit(1)).over(by_booking)))
-    return ranked.filter(F.col("_ties") == 1).drop("_rank", "_ties")
+    not_older = F.count(F.lit(1)).over(by_booking.orderBy(F.col("updated_at").desc(), F.col("loaded_at").desc()))
+    return (distinct_rows.withColumn("versions", F.count(F.lit(1)).over(by_booking).cast("int"))
+            .withColumn("is_latest", not_older == 1))
+
+
+def latest_versions(distinct_rows: DataFrame) -> DataFrame:
+    """The latest of distinct version rows, with ``versions``; see ``mark_latest``."""
+    return mark_latest(distinct_rows).filter("is_latest").drop("is_latest")
 
 
 def confirmed_bookings(current: DataFrame, countries=None) -> DataFrame:
@@ -129,10 +131,11 @@ def validate_feed(bookings: DataFrame, accommodations: DataFrame) -> DataFrame:
     One output row per (feed row, broken rule); a row breaking none appears
     once with reason 'ok'. Repeated feed rows keep their multiplicity. All
     rules are evaluated in one projection; the accommodation lookup is a
-    left join against the distinct master codes.
+    left join against the master, which has one row per code, so that Spark may
+    split an accommodation with very many feed rows over several tasks.
     """
     codes = (accommodations.select(F.col("accommodation_code").alias("_known"))
-             .filter(F.col("_known").isNotNull()).distinct())
+             .filter(F.col("_known").isNotNull()))
     joined = bookings.join(codes, bookings["accommodation_code"] == codes["_known"], "left")
     a, d = F.col("arrival_date"), F.col("departure_date")
     status = F.col("booking_status")
@@ -215,3 +218,56 @@ def booking_pace(states: DataFrame, days_before: list[int] | None = None) -> Dat
     final = F.col("sums")[len(days_before)]
     return (months.select("country", "month", final["bookings"].alias("final_bookings"), final["amount"].alias("final_amount"), F.inline(times))
             .select("country", "month", "days_before", "bookings", "amount", "final_bookings", "final_amount"))
+
+
+STATE_COLUMNS = ["accommodation_code", "booking_status", "arrival_date", "departure_date", "amount"]
+
+
+def booking_periods(bookings: DataFrame) -> DataFrame:
+    """The states of every booking, each with the period in which it held.
+
+    At each updated_at the row with the greatest loaded_at sets the state, which
+    lasts until the next different one; ``valid_to`` is null for the last. Times
+    at which different states tie are left out. All windows lie within one
+    booking, so rows move once.
+    """
+    rows = bookings.select("booking_id", "updated_at", "loaded_at", *STATE_COLUMNS).distinct().repartition("booking_id")
+    change, booking = Window.partitionBy("booking_id", "updated_at"), Window.partitionBy("booking_id").orderBy("updated_at")
+    not_older = F.count(F.lit(1)).over(change.orderBy(F.col("loaded_at").desc()))
+    state = F.struct(*STATE_COLUMNS)
+    opens = (F.lag("updated_at").over(booking).isNull()) | ~state.eqNullSafe(F.lag(state).over(booking))
+    return (rows.withColumn("_not_older", not_older).filter("_not_older = 1").withColumn("_opens", opens).filter("_opens")
+            .select("booking_id", F.row_number().over(booking).alias("period"), F.col("updated_at").alias("valid_from"),
+                    F.lead("updated_at").over(booking).alias("valid_to"), *STATE_COLUMNS))
+
+
+def weekly_restatements(bookings: DataFrame, week_calendar: DataFrame, countries=None) -> DataFrame:
+    """Accommodation weeks whose booked nights or revenue changed after the week was reported.
+
+    A week is reported at midnight after its last day from the rows loaded until
+    then. A version counts from when it is loaded until a row loaded later, or one
+    loaded before it, takes its place as the latest; that time span says for each
+    of its nights whether the week's report and the final figures hold it. So
+    every version is spread over its own nights only, never over all reports.
+    """
+    booking = Window.partitionBy("booking_id")
+    newest_first = booking.orderBy(F.col("updated_at").desc(), F.col("loaded_at").desc())
+    rows = (bookings.select("booking_id", "accommodation_code", "booking_status", "arrival_date", "departure_date", "amount",
+                            "updated_at", "loaded_at", row_fingerprint(bookings).alias("_row")).distinct().repartition("booking_id"))
+    spans = (rows.withColumn("replaced_at", F.min("loaded_at").over(newest_first.rowsBetween(Window.unboundedPreceding, -1)))
+             .withColumn("_ties", F.count(F.lit(1)).over(Window.partitionBy("booking_id", "updated_at", "loaded_at")))
+             .filter((F.col("_ties") == 1) & (F.col("replaced_at").isNull() | (F.col("replaced_at") > F.col("loaded_at")))))
+    nights = (spans.filter((F.col("booking_status") == CONFIRMED_STATUS) & code_in_countries(countries or ALL_COUNTRIES)
+                           & (F.col("departure_date") > F.col("arrival_date")))
+              .select("accommodation_code", "loaded_at", "replaced_at",
+                      (F.col("amount") / F.datediff("departure_date", "arrival_date")).alias("revenue"),
+                      F.explode(F.sequence(F.col("arrival_date"), F.date_sub("departure_date", 1))).alias("date")))
+    closed, final = F.col("week_end").cast("timestamp_ntz"), F.col("replaced_at").isNull()
+    reported = (F.col("loaded_at") < closed) & (final | (F.col("replaced_at") >= closed))
+    weeks = nights.join(calendar_days(week_calendar).select("date", "year", "week", "week_end"), "date").filter(reported | final)
+    return (weeks.groupBy("accommodation_code", "year", "week")
+            .agg(sum_or_zero(F.when(reported, F.col("revenue"))).alias("reported_revenue"),
+                 sum_or_zero(F.when(final, F.col("revenue"))).alias("final_revenue"),
+                 F.count_if(reported).alias("reported_days"), F.count_if(final).alias("final_days"))
+            .filter((F.col("reported_days") != F.col("final_days"))
+                    | (F.abs(F.col("reported_revenue") - F.col("final_revenue")) > 0.00001)))

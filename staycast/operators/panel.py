@@ -71,19 +71,13 @@ def attach_attributes(df: DataFrame, accommodations: DataFrame) -> DataFrame:
     return df.join(attrs, cond, "left").drop("_code", "_country")
 
 
-def weekly_panel(facts: DataFrame, availability: DataFrame, accommodations: DataFrame,
-                 countries=None) -> DataFrame:
-    """The full panel: every key that was booked or listed, with attributes.
-
-    Missing or null availability, revenue, days_booked and occupancy become 0,
-    so weeks on sale without a booking stay in with revenue 0.
-    """
+def panel_weeks(facts: DataFrame, availability: DataFrame, countries=None) -> DataFrame:
+    """Every key that was booked or listed; missing or null availability, revenue, days_booked and occupancy are 0."""
     avail = collapse_availability(availability, countries)
     if countries is not None:
         facts = facts.filter(F.col("country").isin(list(countries)))
     f = facts.select(*KEY, "revenue", "days_booked", "occupancy")
-    joined = f.join(avail, KEY, "full")
-    panel = joined.select(
+    return f.join(avail, KEY, "full").select(
         *KEY,
         country_of().alias("country"),
         F.coalesce("availability", F.lit(0.0)).alias("availability"),
@@ -91,7 +85,12 @@ def weekly_panel(facts: DataFrame, availability: DataFrame, accommodations: Data
         F.coalesce("days_booked", F.lit(0)).cast("bigint").alias("days_booked"),
         F.coalesce("occupancy", F.lit(0.0)).alias("occupancy"),
     )
-    return attach_attributes(panel, accommodations).select(*PANEL_COLUMNS)
+
+
+def weekly_panel(facts: DataFrame, availability: DataFrame, accommodations: DataFrame,
+                 countries=None) -> DataFrame:
+    """The full panel: ``panel_weeks`` with attributes, so weeks on sale without a booking stay in with revenue 0."""
+    return attach_attributes(panel_weeks(facts, availability, countries), accommodations).select(*PANEL_COLUMNS)
 
 
 def booked_weeks_panel(facts: DataFrame, availability: DataFrame,

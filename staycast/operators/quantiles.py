@@ -1,97 +1,71 @@
-"""Exact quantiles without buffering a whole column in one task.
+"""Exact quantiles by repeated distributed counting.
 
 Spark's exact ``percentile`` merges every value of a column in one final task.
-Here a bounded sketch (``percentile_approx``, rank error n/accuracy) first
-brackets each order statistic that linear interpolation needs; one distributed
-pass then counts the values below each bracket and collects the distinct values
-inside the brackets with their counts (about 6n/accuracy values at most), from
-which the exact order statistics are read. Should a bracket ever miss its rank,
-the exact aggregate is used instead.
+Here each order statistic is searched for: a bounded sketch
+(``percentile_approx``) proposes values near the wanted rank, one pass counts how
+many values lie below each, and the search goes on between the two that enclose
+the rank. A round leaves about 6 in ``accuracy`` of the values, whatever their
+distribution, so four rounds suffice for 10^12. Only proposals and counts reach
+the driver.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def exact_quantiles(df: DataFrame, column: str, probs: list[float],
                     accuracy: int = 10000) -> list[float | None]:
     """Quantiles of the non-null values, interpolated linearly at position p x (n - 1)."""
-    v = F.col(column).cast("double")
-    values = df.select(v.alias("v")).filter(F.col("v").isNotNull())
-    eps = 3.0 / accuracy
-    edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-eps, eps)})
-    first = values.agg(F.count(F.lit(1)).alias("n"),
-                       F.percentile_approx("v", F.array(*[F.lit(e) for e in edges]),
-                                           accuracy).alias("q")).first()
-    n = first["n"]
+    values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    n = values.count()
     if not n:
         return [None for _ in probs]
-    edge_value = dict(zip(edges, first["q"]))
-    brackets = []
-    for p in probs:
-        lo = edge_value[min(1.0, max(0.0, p - eps))]
-        hi = edge_value[min(1.0, max(0.0, p + eps))]
-        if p - eps <= 0:
-            lo = None
-        if p + eps >= 1:
-            hi = None
-        brackets.append((lo, hi))
+    places = [p * (n - 1) for p in probs]
+    ranks = {k for at in places for k in (math.floor(at), math.ceil(at))}
+    found = order_statistics(values, ranks, n, accuracy)
+    low = [found[math.floor(at)] for at in places]
+    high = [found[math.ceil(at)] for at in places]
+    return [a + (at - math.floor(at)) * (b - a) if a != b else a for at, a, b in zip(places, low, high)]
 
-    def inside(lo, hi):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("v") >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("v") <= F.lit(hi))
-        return cond
 
-    below = values.agg(*[
-        (F.count_if(F.col("v") < F.lit(lo)) if lo is not None else F.lit(0)).alias(f"b{i}")
-        for i, (lo, _) in enumerate(brackets)]).first()
-    any_inside = F.lit(False)
-    for lo, hi in brackets:
-        any_inside = any_inside | inside(lo, hi)
-    window = sorted((r["v"], r["c"]) for r in values.filter(any_inside).groupBy("v")
-                    .agg(F.count(F.lit(1)).alias("c")).collect())
-
-    out = []
-    for i, (p, (lo, hi)) in enumerate(zip(probs, brackets)):
-        pos = p * (n - 1)
-        k0 = int(math.floor(pos))
-        k1 = min(k0 + 1, n - 1)
-        start = below[f"b{i}"]
-        mine = [(x, c) for x, c in window if (lo is None or x >= lo) and (hi is None or x <= hi)]
-        picked = _order_stats(mine, start, [k0, k1])
-        if picked is None:
-            return _exact_fallback(values, probs)
-        v0, v1 = picked
-        out.append(v0 + (pos - k0) * (v1 - v0))
-    return out
-
-
-def _order_stats(window: list[tuple[float, int]], start: int, ranks: list[int]):
-    """Values at 0-based ranks, given the sorted (value, count) run that begins at rank start."""
-    found = []
-    for k in ranks:
-        if k < start:
-            return None
-        seen = start
-        value = None
-        for x, c in window:
-            if k < seen + c:
-                value = x
-                break
-            seen += c
-        if value is None:
-            return None
-        found.append(value)
+def order_statistics(values: DataFrame, ranks: set[int], n: int, accuracy: int = 10000) -> dict[int, float]:
+    """The values at the given ranks, from 0, of the ``n`` non-null values in column ``v``."""
+    found: dict[int, float] = {}
+    # rank -> (greatest value known to lie before it, least known to lie after it, values up to the first, up to the second)
+    spans: dict[int, tuple[float | None, float | None, int, int]] = {k: (None, None, 0, n) for k in ranks}
+    while spans:
+        order = sorted(spans)
+        proposed = values.agg(*[_proposals(k, *spans[k], accuracy).alias(f"k{k}") for k in order]).first()
+        tried = sorted({x for k in order for x in proposed[f"k{k}"]})
+        counts = values.agg(*[c for i, x in enumerate(tried) for c in (
+            F.count_if(F.col("v") < F.lit(x)).alias(f"below{i}"), F.count_if(F.col("v") <= F.lit(x)).alias(f"upto{i}"))]).first()
+        for k in order:
+            before, after, start, end = spans.pop(k)
+            for i, x in enumerate(tried):
+                below, upto = counts[f"below{i}"], counts[f"upto{i}"]
+                if below <= k < upto:
+                    found[k] = x
+                    break
+                if upto <= k and upto > start:
+                    before, start = x, upto
+                elif k < below < end:
+                    after, end = x, below
+            else:
+                spans[k] = (before, after, start, end)
     return found
 
 
-def _exact_fallback(values: DataFrame, probs: list[float]) -> list[float | None]:
-    q = values.agg(F.percentile("v", F.array(*[F.lit(float(p)) for p in probs]))).first()[0]
-    return list(q)
+def _proposals(rank: int, before: float | None, after: float | None, start: int, end: int, accuracy: int) -> Column:
+    """Values at and around ``rank`` among those strictly between ``before`` and ``after``."""
+    inside = F.lit(True)
+    if before is not None:
+        inside &= F.col("v") > F.lit(before)
+    if after is not None:
+        inside &= F.col("v") < F.lit(after)
+    share = (rank - start + 0.5) / (end - start)
+    near = [min(1.0, max(0.0, share + d)) for d in (-3.0 / accuracy, 0.0, 3.0 / accuracy)]
+    return F.percentile_approx(F.when(inside, F.col("v")), F.array(*[F.lit(p) for p in near]), accuracy)

@@ -68,15 +68,19 @@ def feed_lateness(spark: SparkSession, base_dir: str, late_after_hours: float =
     return bk.feed_lateness(Tables(spark, base_dir).bookings, late_after_hours)
 
 
+def weekly_restatements(spark: SparkSession, base_dir: str, countries=None) -> DataFrame:
+    """Accommodation weeks whose booked revenue changed after the week was reported."""
+    t = Tables(spark, base_dir)
+    return bk.weekly_restatements(t.bookings, t.week_calendar, countries)
+
+
 def booking_feed_validation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate every feed row; store good rows and quarantined rows with reasons."""
+    """Validate every feed row and store it in a folder per reason: good rows under 'ok', the others in quarantine."""
     t = Tables(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "feed-validation")
     checked = bk.validate_feed(t.bookings, t.accommodations)
-    sinks.write_table(checked, f"{out_dir}/checked")
-    stored = spark.read.parquet(f"{out_dir}/checked")
-    sinks.write_table(stored.filter(F.col("reason") == "ok").drop("reason"), f"{out_dir}/validated")
-    sinks.write_table(stored.filter(F.col("reason") != "ok"), f"{out_dir}/quarantine")
+    checked.write.partitionBy("reason").parquet(f"{out_dir}/checked")
+    stored = spark.read.schema(checked.schema).parquet(f"{out_dir}/checked")
     return stored.select("booking_id", "updated_at", "loaded_at", "reason")
 
 

@@ -14,6 +14,7 @@ from staycast.operators import bookings as bk
 from staycast.operators import evaluation as ev
 from staycast.operators import fitlog as fl
 from staycast.operators import gaps
+from staycast.operators import panel as pn
 from staycast.operators import profile as pr
 from staycast.operators import splits as sp
 from staycast.plans.panel_jobs import NIGHT_COLUMNS, _nights, build_panel
@@ -181,6 +182,13 @@ def zero_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.zero_audit(t.forecasts, t.accommodations)
 
 
+def forecast_recheck(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored weekly forecasts judged again by today's bookings, per model and target."""
+    t = Tables(spark, base_dir)
+    facts = pn.weekly_booking_facts(_nights(t), t.week_calendar)
+    return ev.forecast_recheck(t.forecasts, pn.panel_weeks(facts, t.availability, bk.ALL_COUNTRIES))
+
+
 def weekly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Actual and predicted per week number across years, per model and target."""
     return ev.weekly_rollup(Tables(spark, base_dir).forecasts, ["model_key", "target"])
@@ -224,6 +232,12 @@ def sellable_gaps(spark: SparkSession, base_dir: str, as_of: str | dt.date = "20
     return gaps.sellable_gaps(_nights(t), t.week_calendar, t.availability, bl.blocked_days(t.blockings, as_of))
 
 
+def blocked_nights_share(spark: SparkSession, base_dir: str, as_of: str | dt.date = "2020-01-20") -> DataFrame:
+    """Share of each accommodation's on-sale days that the owner blocked, per month."""
+    t = Tables(spark, base_dir)
+    return bl.blocked_share(t.availability, t.week_calendar, bl.blocked_days(t.blockings, as_of))
+
+
 def blocked_booked_conflicts(spark: SparkSession, base_dir: str,
                              as_of: str | dt.date = "2020-01-20") -> DataFrame:
     """Booked nights falling on blocked days."""

@@ -2,38 +2,58 @@
 
 Layout below the store folder:
 
-- ``history/``           append-only distinct version rows, each with a fingerprint
-- ``snapshots/v=<n>/``   the current-bookings table (and derived tables) of version n
-- ``_commits/<n>``       commit record of version n: the highest loaded_at applied
-
-A batch is applied by appending its unseen version rows to the history,
-recomputing the latest version only for the bookings the batch touches, and
-writing the next snapshot; the commit record is written last. Applying a batch
-twice, in any split or order, gives the same table: rows already in the
-history are ignored, and a version not committed is simply rebuilt.
+- ``<table>/run=<run>/bucket=<n>/``  rows of one hash bucket as one batch left them
+- ``_commits/<version>``             which run holds the live rows of each bucket
+
+The table ``bookings`` holds every distinct version row of every booking, and
+its latest ones lie in folders of their own. A batch reads and rewrites only the
+buckets that its keys fall into; the commit record is written last and names the
+new folders, so a batch that stops halfway leaves the table as it was. Applying
+a batch twice, in any split or order, gives the same table. When buckets grow
+beyond ``rows_per_bucket`` rows on average, the next batch deals all rows to
+twice as many or more.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
-from typing import Callable
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructType
 
-from staycast.operators.bookings import FEED_COLUMNS, latest_versions, row_fingerprint
+from staycast.operators.bookings import FEED_COLUMNS, mark_latest, row_fingerprint
 from staycast.sources import sinks
+from staycast.sources.schemas import BOOKINGS
 
 CURRENT_COLUMNS = FEED_COLUMNS + ["versions"]
+MIN_BUCKETS = 16
+_STORED = (StructType(list(BOOKINGS.fields)).add("_row", StringType()).add("versions", IntegerType())
+           .add("is_latest", BooleanType()))
+
+
+@dataclass
+class State:
+    """What a commit record says: live runs per table and bucket, and totals."""
+
+    version: int = 0
+    watermark: str | None = None
+    rows: int = 0
+    buckets: int = MIN_BUCKETS
+    live: dict[str, dict[str, str]] = field(default_factory=dict)
 
 
 @dataclass
 class Applied:
-    """What one batch changed: current rows of the touched bookings before and after."""
+    """What one batch changed: its buckets (None: all), and current rows of the touched bookings before and after."""
 
-    version: int
+    old: State
+    state: State
+    run: str
+    buckets: set[int] | None
     before: DataFrame
     after: DataFrame
 
@@ -41,103 +61,88 @@ class Applied:
 class BookingStore:
     """Upserts change-feed batches into a current-bookings table keyed by booking_id."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, rows_per_bucket: int = 2_000_000):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.rows_per_bucket = rows_per_bucket
 
     # versions -----------------------------------------------------------
-    def _commits(self) -> list[int]:
-        return sorted(int(n) for n in sinks.list_names(self.spark, f"{self.path}/_commits")
-                      if n.isdigit())
-
     def version(self) -> int:
-        commits = self._commits()
-        return commits[-1] if commits else 0
+        return max((int(n) for n in sinks.list_names(self.spark, f"{self.path}/_commits") if n.isdigit()), default=0)
+
+    def state(self) -> State:
+        """The last committed state."""
+        version = self.version()
+        return State(**json.loads(sinks.read_text(self.spark, f"{self.path}/_commits/{version}"))) if version else State()
 
     def watermark(self) -> str | None:
         """Highest loaded_at applied so far, for monitoring."""
-        v = self.version()
-        if not v:
-            return None
-        record = json.loads(sinks.read_text(self.spark, f"{self.path}/_commits/{v}") or "{}")
-        return record.get("watermark")
+        return self.state().watermark
 
-    def snapshot_dir(self, version: int) -> str:
-        return f"{self.path}/snapshots/v={version}"
+    def current(self) -> DataFrame:
+        """The latest version of every booking."""
+        return self._current(self.state())
 
-    def current(self, version: int | None = None) -> DataFrame:
-        v = self.version() if version is None else version
-        if not v:
-            return self.spark.createDataFrame([], self._current_schema())
-        return self.spark.read.parquet(f"{self.snapshot_dir(v)}/current").select(*CURRENT_COLUMNS)
+    def _current(self, state: State, buckets: set[int] | None = None) -> DataFrame:
+        return self.read(state, "bookings", _STORED, buckets).filter("is_latest").select(*CURRENT_COLUMNS)
 
-    def _current_schema(self):
-        from pyspark.sql.types import IntegerType, StructField, StructType
+    def versions(self, state: State, buckets: set[int] | None = None) -> DataFrame:
+        """Every distinct row of the feed."""
+        return self.read(state, "bookings", _STORED, buckets).select(*FEED_COLUMNS)
 
-        from staycast.sources.schemas import BOOKINGS
-        return StructType(list(BOOKINGS.fields) + [StructField("versions", IntegerType(), True)])
+    # buckets ------------------------------------------------------------
+    def read(self, state: State, table: str, schema: StructType | str, buckets: set[int] | None = None) -> DataFrame:
+        """Live rows of a table, of all buckets or of the given ones."""
+        paths = [f"{self.path}/{table}/run={run}/bucket={b}" for b, run in state.live.get(table, {}).items()
+                 if buckets is None or int(b) in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", f"{self.path}/{table}").parquet(*paths).drop("run", "bucket")
 
-    def _history(self) -> DataFrame | None:
-        if not sinks.exists(self.spark, f"{self.path}/history"):
-            return None
-        return self.spark.read.parquet(f"{self.path}/history")
+    def write(self, state: State, run: str, table: str, rows: DataFrame, key: str, buckets: set[int] | None, *within: str) -> None:
+        """Write ``rows`` as the new content of ``buckets`` (of all, if None) and note it in ``state``.
+
+        Rows repartitioned by ``key`` into ``state.buckets`` partitions give one file per bucket.
+        """
+        path = f"{self.path}/{table}/run={run}"
+        rows.withColumn("bucket", self.bucket(key, state.buckets)).write.partitionBy("bucket", *within).parquet(path)
+        kept = {b: r for b, r in state.live.get(table, {}).items() if buckets is not None and int(b) not in buckets}
+        filled = [n.removeprefix("bucket=") for n in sinks.list_names(self.spark, path) if n.startswith("bucket=")]
+        state.live = {**state.live, table: kept | dict.fromkeys(filled, run)}
+
+    @staticmethod
+    def bucket(key: str, buckets: int):
+        """The bucket of a key: also the partition that Spark's hash partitioning deals it to."""
+        return F.pmod(F.hash(key), F.lit(buckets))
 
     # apply --------------------------------------------------------------
-    def apply(self, batch: DataFrame,
-              before_commit: Callable[[Applied, str], None] | None = None) -> Applied:
+    def apply(self, batch: DataFrame, before_commit: Callable[[Applied], None] | None = None) -> State:
         """Upsert one batch of feed rows and commit the next version.
 
-        ``before_commit`` may write further tables of the new version (into the
-        given snapshot folder) so they commit together with the bookings.
+        Rows already in the store change nothing, and no row is skipped for its
+        load time, as old rows can arrive late. ``before_commit`` may write
+        further tables of the new state, which are committed together with the
+        bookings.
         """
-        prev = self.version()
-        nxt = prev + 1
-        fp = batch.select(*FEED_COLUMNS, row_fingerprint(batch).alias("_row"))
-        history = self._history()
-        first_load = history is None
-        if first_load:
-            # First load: the de-duplicated batch is the whole history.
-            fp.distinct().write.mode("overwrite").parquet(
-                f"{self.path}/history")
-            staged = self._history()
-        else:
-            staged_path = f"{self.path}/staging/{nxt}-{uuid.uuid4().hex[:8]}"
-            fp.distinct().write.parquet(staged_path)
-            staged = self.spark.read.parquet(staged_path)
-            fresh = staged.join(history.select("booking_id", "_row"), ["booking_id", "_row"],
-                                "left_anti")
-            fresh.write.mode("append").parquet(f"{self.path}/history")
-
-        touched = staged.select("booking_id").distinct()
-        history = self._history()
-        rows = history if first_load else history.join(touched, "booking_id", "left_semi")
-        after = latest_versions(rows).select(*CURRENT_COLUMNS)
-        before = self.current(prev)
-        snap = self.snapshot_dir(nxt)
-        if prev:
-            after = before.join(touched, "booking_id", "left_anti").unionByName(after)
-        after.write.mode("overwrite").parquet(f"{snap}/current")
-
-        current = self.current_at(nxt)
-        applied = Applied(nxt, before.join(touched, "booking_id", "left_semi"),
-                          current.join(touched, "booking_id", "left_semi"))
+        old = self.state()
+        seen = batch.agg(F.count(F.lit(1)).alias("rows"), F.max("loaded_at").cast("string").alias("mark"),
+                         F.collect_set(self.bucket("booking_id", old.buckets)).alias("buckets")).first()
+        state = State(old.version + 1, max(filter(None, (old.watermark, seen.mark)), default=None), old.rows, old.buckets, old.live)
+        touched: set[int] | None = set(seen.buckets)
+        needed = -(-(old.rows + seen.rows) // self.rows_per_bucket)
+        if needed > old.buckets:
+            state.buckets, state.live, touched = max(needed, 2 * old.buckets), {}, None
+        run = f"{state.version}-{uuid.uuid4().hex[:8]}"
+
+        known = self.read(old, "bookings", _STORED, touched).select(*FEED_COLUMNS, "_row")
+        fresh = batch.select(*FEED_COLUMNS, row_fingerprint(batch).alias("_row")).distinct()
+        rows = known.unionByName(fresh).repartition(state.buckets, "booking_id").distinct()
+        self.write(state, run, "bookings", mark_latest(rows), "booking_id", touched, "is_latest")
+        state.rows = self.read(state, "bookings", _STORED).count()
+
         if before_commit is not None:
-            before_commit(applied, snap)
-        mark = staged.agg(F.max("loaded_at").cast("string")).first()[0]
-        old_mark = self.watermark()
-        if old_mark is not None and (mark is None or old_mark > mark):
-            mark = old_mark
-        sinks.write_text(self.spark, f"{self.path}/_commits/{nxt}",
-                         json.dumps({"version": nxt, "watermark": mark}))
-        return applied
-
-    def current_at(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.snapshot_dir(version)}/current").select(
-            *CURRENT_COLUMNS)
-
-    def apply_feed(self, feed: DataFrame) -> Applied:
-        """Apply a feed or any part of it; rows already in the history change nothing.
-
-        Old rows can arrive late, so no row is skipped for its load time.
-        """
-        return self.apply(feed)
+            ids = batch.select("booking_id").distinct()
+            before, after = (self._current(s, touched).join(ids, "booking_id", "left_semi") for s in (old, state))
+            before_commit(Applied(old, state, run, touched, before, after))
+        sinks.write_text(self.spark, f"{self.path}/_commits/{state.version}", json.dumps(asdict(state)))
+        return state

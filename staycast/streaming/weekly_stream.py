@@ -3,7 +3,7 @@
 Each micro-batch is upserted into a :class:`BookingStore`. The weekly table of
 the new version is the previous weekly table plus the change the batch made:
 facts of the touched bookings' new current rows minus facts of their old
-ones. Work per batch therefore grows with the batch, not with the whole feed,
+ones. Only the buckets of the touched accommodations are rewritten. Work per batch therefore grows with the batch, not with the whole feed,
 and no lateness threshold is applied: a change arriving months late still
 replaces its booking's earlier version.
 
@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 
 from staycast.operators import bookings as bk
 from staycast.operators.panel import KEY, weekly_booking_facts
-from staycast.sources import sinks
 from staycast.sources.schemas import BOOKINGS
 from staycast.streaming.feed_store import Applied, BookingStore
 
-WEEKLY_COLUMNS = ["accommodation_code", "year", "week", "revenue", "days_booked", "occupancy"]
+WEEKLY_SCHEMA = "accommodation_code string, year int, week int, revenue double, days_booked bigint, occupancy double"
 
 
 def read_feed_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -46,15 +45,8 @@ def weekly_change(applied: Applied, week_calendar: DataFrame, countries=None) ->
     return old.unionByName(new)
 
 
-def _weekly_at(spark: SparkSession, store: BookingStore, version: int) -> DataFrame | None:
-    path = f"{store.snapshot_dir(version)}/weekly"
-    if version and sinks.exists(spark, path):
-        return spark.read.parquet(path)
-    return None
-
-
-def merge_weekly(previous: DataFrame | None, change: DataFrame) -> DataFrame:
-    rows = change if previous is None else previous.select(*KEY, "revenue", "days_booked").unionByName(change)
+def merge_weekly(previous: DataFrame, change: DataFrame) -> DataFrame:
+    rows = previous.select(*KEY, "revenue", "days_booked").unionByName(change)
     return (rows.groupBy(*KEY)
             .agg(F.sum("revenue").alias("revenue"), F.sum("days_booked").alias("days_booked"))
             .filter(F.col("days_booked") != 0)
@@ -64,11 +56,15 @@ def merge_weekly(previous: DataFrame | None, change: DataFrame) -> DataFrame:
 
 def apply_batch(spark: SparkSession, store: BookingStore, batch: DataFrame,
                 week_calendar: DataFrame, countries=None) -> int:
-    """Upsert one feed batch and write the weekly table of the new version."""
-    def write_weekly(applied: Applied, snapshot: str) -> None:
-        previous = _weekly_at(spark, store, applied.version - 1)
-        merged = merge_weekly(previous, weekly_change(applied, week_calendar, countries))
-        merged.write.mode("overwrite").parquet(f"{snapshot}/weekly")
+    """Upsert one feed batch and rewrite the weekly rows of the accommodations' buckets it touches."""
+    def write_weekly(applied: Applied) -> None:
+        old, state = applied.old, applied.state
+        touched = None
+        if state.buckets == old.buckets:
+            codes = applied.before.select("accommodation_code").unionByName(applied.after.select("accommodation_code"))
+            touched = {r[0] for r in codes.select(store.bucket("accommodation_code", state.buckets)).distinct().collect()}
+        merged = merge_weekly(store.read(old, "weekly", WEEKLY_SCHEMA, touched), weekly_change(applied, week_calendar, countries))
+        store.write(state, applied.run, "weekly", merged.repartition(state.buckets, "accommodation_code"), "accommodation_code", touched)
     return store.apply(batch, write_weekly).version
 
 
@@ -96,9 +92,4 @@ def run_weekly_stream(spark: SparkSession, feed: DataFrame, week_calendar: DataF
 def current_weekly(spark: SparkSession, store_path: str) -> DataFrame:
     """The weekly table of the store's latest committed version."""
     store = BookingStore(spark, store_path)
-    weekly = _weekly_at(spark, store, store.version())
-    if weekly is None:
-        return spark.createDataFrame(
-            [], "accommodation_code string, year int, week int, revenue double, "
-                "days_booked bigint, occupancy double")
-    return weekly.select(*WEEKLY_COLUMNS)
+    return store.read(store.state(), "weekly", WEEKLY_SCHEMA)

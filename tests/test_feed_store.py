@@ -61,3 +61,47 @@ def test_signed_zero_amounts_are_one_version(spark):
     feed = [row(7, "BOOKING", 1, 2, amount=0.0), row(7, "BOOKING", 1, 2, amount=-0.0)]
     cur = current_bookings(spark.createDataFrame(feed, BOOKINGS)).collect()
     assert len(cur) == 1 and cur[0].versions == 1
+
+
+def test_one_booking_rewrites_one_bucket(spark):
+    store = BookingStore(spark, new_output_dir(spark, "store-test"))
+    store.apply(spark.createDataFrame([row(i, "BOOKING", 1, 2) for i in range(200)], BOOKINGS))
+    before = store.state().live["bookings"]
+    store.apply(spark.createDataFrame([row(7, "CANCELLED", 3, 4)], BOOKINGS))
+    after = store.state().live["bookings"]
+    assert len(before) == 16 and sum(before[b] != after[b] for b in before) == 1
+    statuses = {r.booking_id: r.booking_status for r in store.current().collect()}
+    assert len(statuses) == 200 and [b for b, s in statuses.items() if s == "CANCELLED"] == [7]
+
+
+def test_full_buckets_are_dealt_anew(spark):
+    store = BookingStore(spark, new_output_dir(spark, "store-test"), rows_per_bucket=10)
+    feed = [row(i, "BOOKING", 1, 2) for i in range(400)]
+    store.apply(spark.createDataFrame(feed[:100], BOOKINGS))
+    assert store.state().buckets == 16
+    store.apply(spark.createDataFrame(feed[50:], BOOKINGS))
+    assert store.state().buckets > 16 and store.state().rows == 400
+    assert rows_of(store.current()) == rows_of(current_bookings(spark.createDataFrame(feed, BOOKINGS)))
+
+
+def test_batch_that_stops_before_its_commit_leaves_the_table(spark):
+    store = BookingStore(spark, new_output_dir(spark, "store-test"))
+    store.apply(spark.createDataFrame(FEED[:5], BOOKINGS))
+    kept = rows_of(store.current())
+
+    def stop(applied):
+        raise KeyboardInterrupt
+
+    try:
+        store.apply(spark.createDataFrame(FEED[5:], BOOKINGS), stop)
+    except KeyboardInterrupt:
+        pass
+    assert rows_of(store.current()) == kept
+    store.apply(spark.createDataFrame(FEED[5:], BOOKINGS))
+    assert rows_of(store.current()) == rows_of(current_bookings(spark.createDataFrame(FEED, BOOKINGS)))
+
+
+def test_empty_batch_changes_nothing(spark):
+    store = BookingStore(spark, new_output_dir(spark, "store-test"))
+    store.apply(spark.createDataFrame([], BOOKINGS))
+    assert rows_of(store.current()) == []

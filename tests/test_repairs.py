@@ -14,11 +14,11 @@ from staycast.streaming.feed_store import BookingStore
 
 def test_feed_parts_in_any_order_give_one_table(spark):
     whole = BookingStore(spark, new_output_dir(spark, "whole"))
-    whole.apply_feed(spark.createDataFrame(FEED, BOOKINGS))
+    whole.apply(spark.createDataFrame(FEED, BOOKINGS))
     parts = BookingStore(spark, new_output_dir(spark, "parts"))
     late_first = sorted(FEED, key=lambda r: r[11], reverse=True)
     for part in (late_first[:4], late_first[4:], FEED):
-        parts.apply_feed(spark.createDataFrame(part, BOOKINGS))
+        parts.apply(spark.createDataFrame(part, BOOKINGS))
     assert rows_of(parts.current()) == rows_of(whole.current())
 
 

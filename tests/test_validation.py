@@ -11,8 +11,9 @@ def test_validation_tables_split_the_feed(spark, sf0001):
     out = new_output_dir(spark, "validation-test")
     checked = panel_jobs.booking_feed_validation(spark, sf0001, out_dir=out)
     feed_rows = Tables(spark, sf0001).bookings.count()
-    ok = spark.read.parquet(f"{out}/validated")
-    bad = spark.read.parquet(f"{out}/quarantine")
+    stored = spark.read.parquet(f"{out}/checked")
+    ok = spark.read.parquet(f"{out}/checked/reason=ok")
+    bad = stored.filter(F.col("reason") != "ok")
     assert ok.count() == checked.filter(F.col("reason") == "ok").count()
     assert bad.filter(F.col("reason") == "ok").count() == 0
     assert checked.count() >= feed_rows >= ok.count()
