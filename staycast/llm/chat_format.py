@@ -23,7 +23,7 @@ TURN = "struct<role:string,text:string>"
 
 #: Layout: (fields that must be filled, fields that may be, [(role, field) or (list, role field, text field)]).
 LAYOUTS = {
-    "turn rows": (("role",), ("text",), [("role", "text")]),
+    "turn rows": (("role",), ("text",), [("role", "text")]),  # one turn, whose role is a field too
     "prompt": (("prompt",), ("response", "system"), [("system", "system"), ("user", "prompt"), ("assistant", "response")]),
     "completion": (("prompt", "completion"), ("system",), [("system", "system"), ("user", "prompt"), ("assistant", "completion")]),
     "instruction": (("instruction",), ("input", "output", "system"),
@@ -45,9 +45,10 @@ def field_paths(schema: DataType, prefix: str = "") -> list[str]:
 
 
 def _filled(path: str) -> Column:
+    """A list of messages fills all fields of its messages, so that one without any text keeps its turns."""
     if "." not in path:
         return F.col(path).isNotNull()
-    return F.coalesce(F.exists(F.col(path), lambda x: x.isNotNull()), F.lit(False))
+    return F.coalesce(F.exists(F.col(path.split(".")[0]), lambda x: x.isNotNull()), F.lit(False))
 
 
 def fingerprint(docs: DataFrame) -> Column:
@@ -74,13 +75,30 @@ def _turns(docs: DataFrame, name: str) -> Column:
     return F.filter(F.array(*parts), lambda turn: turn.isNotNull())
 
 
+def _every_field(docs: DataFrame, have: set[str]) -> Column:
+    """A turn for each known field that a record fills, with the role that the field has in its layout; lists of messages come last."""
+    roles = {field: role for _, _, parts in LAYOUTS.values() for role, *fields in parts for field in fields if role == "system"}
+    roles |= {field: role for _, _, parts in LAYOUTS.values() for role, *fields in parts for field in fields if role in ("user", "assistant")}
+    turns = [F.array(F.struct(F.lit(role).alias("role"), F.col(field).cast("string").alias("text"))) for field, role in roles.items() if field in have]
+    filled = [_filled(field) for field in roles if field in have]
+    for name in ("turn rows", "messages", "conversations"):
+        if set(LAYOUTS[name][0]) <= have:
+            turns.append(_turns(docs, name))
+            filled.append(F.greatest(*[_filled(p) for p in (*LAYOUTS[name][0], *LAYOUTS[name][1]) if p in have], F.lit(False)))
+    none = F.array().cast(f"array<{TURN}>")
+    return F.concat(none, *[F.when(f, F.transform(t, lambda x: F.struct(F.coalesce(x["role"], F.lit("")).alias("role"), x["text"].alias("text"))))
+                            .otherwise(none) for f, t in zip(filled, turns, strict=True)])
+
+
 def to_turns(docs: DataFrame) -> Column:
-    """array<struct<role, text>> of each record; records of no known layout have none.
+    """array<struct<role, text>> of each record.
 
     A record without a role in a table of turn rows counts as a turn of an unnamed role.
+    One that fills known fields of several layouts gives a turn for each of them, so no text is lost;
+    one that fills no known field has no turns.
     """
     have = set(field_paths(docs.schema))
-    mark, turns = fingerprint(docs), F.lit(None).cast(f"array<{TURN}>")
+    mark, turns = fingerprint(docs), _every_field(docs, have)
     for name, (must, may, _) in LAYOUTS.items():
         if not set(must) <= have:
             continue

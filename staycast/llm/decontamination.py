@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.llm.expressions import bind, lower_ascii, split_words
+from staycast.llm.expressions import bind, lower_ascii, packed, split_words, unpacked
 
 GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 13
@@ -68,7 +68,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts without words have none. Returns ``docs`` with the struct ``overlap``:
     n_words, n_hit (words inside any occurrence of a window), items (sorted ids,
     as strings, of the items that occur) and contaminated (at least a twentieth
-    of the words are hit). Repeated rows each get their own, equal, result.
+    of the words are hit). Repeated rows each get their own, equal, result. A
+    column of ``docs`` named ``overlap`` gives way to the struct.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), _words(F.col("text")).alias("words")).where(F.size("words") > 0)
     lengths = {row[0] for row in items.select(F.least(F.size("words"), F.lit(WINDOW))).distinct().collect()}
@@ -96,11 +97,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.size(F.array_distinct(F.flatten(hs["covered"]))).cast("long").alias("n_hit"),
             F.array_sort(F.array_distinct(hs["item_id"])).alias("items")))
 
-    overlap = bind(_words(F.col("text")), compare)
-    return (docs.join(near, row == F.col("near_row"), "left").withColumn("overlap", overlap)
-            .withColumn("overlap", F.col("overlap").withField("contaminated", (F.col("overlap.n_hit") > 0) & (
-                20 * F.col("overlap.n_hit") >= F.col("overlap.n_words"))))
-            .drop("near_row", "near_items"))
+    found = (packed(docs, "doc_id", "text").join(near, row == F.col("near_row"), "left")
+             .withColumn("overlap", bind(_words(F.col("text")), compare)))
+    much = (F.col("overlap.n_hit") > 0) & (20 * F.col("overlap.n_hit") >= F.col("overlap.n_words"))
+    return unpacked(found, docs, F.col("overlap").withField("contaminated", much), "overlap")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,3 +26,13 @@ def split_words(text: Column, gaps: str) -> Column:
     Splitting takes time in proportion to the text, while collecting matches copies the text for each of them.
     """
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), gaps), "")
+
+
+def packed(docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns that an operator needs, and all columns in the struct ``document``, so that no other name can clash."""
+    return docs.select(*needed, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame, result: Column, name: str) -> DataFrame:
+    """The columns of ``docs`` from their struct, and ``result`` as ``name``, in place of a column of that name if there is one."""
+    return rows.select(*[F.col(f"document.`{c}`") for c in docs.columns if c.lower() != name], result.alias(name))

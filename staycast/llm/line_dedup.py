@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staycast.llm.expressions import packed, unpacked
 from staycast.llm.graph import components
 from staycast.llm.storage import stored
 
@@ -114,7 +115,7 @@ def deduplicate_lines(docs: DataFrame) -> DataFrame:
     Lines that are equal or linked by chains of at most two edits form a class;
     its first line, by doc_id and position, stays and the others go. Lines under
     20 characters are linked only if they are equal. Blank lines stay. Null texts stay null and have no lines. Rows with
-    the same doc_id and text keep the same lines.
+    the same doc_id and text keep the same lines. A column of ``docs`` named ``lines`` gives way to the struct.
     """
     lines = _lines(docs.select("doc_id", "text"))
     place = F.struct("doc_id", "at")
@@ -127,9 +128,8 @@ def deduplicate_lines(docs: DataFrame) -> DataFrame:
     dropped = (lines.select("row", "doc_id", "at", "hash").join(repeated, "hash").where(~place.eqNullSafe(F.col("first")))
                .groupBy("row").agg(F.collect_set("at").alias("dropped_lines")).withColumnRenamed("row", "dropped_row"))
     rest = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("dropped_lines", at))
-    return (docs.join(dropped, F.xxhash64("doc_id", "text") == F.col("dropped_row"), "left")
-            .withColumn("lines", F.struct(
-                F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("total"),
-                F.coalesce(F.size("dropped_lines"), F.lit(0)).alias("dropped")))
-            .withColumn("text", F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
-            .drop("dropped_row", "dropped_lines"))
+    text = F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
+    found = (packed(docs, "doc_id", "text").join(dropped, F.xxhash64("doc_id", "text") == F.col("dropped_row"), "left")
+             .withColumn("document", F.col("document").withField("text", text)))
+    return unpacked(found, docs, F.struct(F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("total"),
+                                          F.coalesce(F.size("dropped_lines"), F.lit(0)).alias("dropped")), "lines")

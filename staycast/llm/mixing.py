@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staycast.llm.expressions import split_words
+from staycast.llm.expressions import packed, split_words, unpacked
 
 GAPS = r"[\x20\x09-\x0D]+"
 SALTS = 256
@@ -68,11 +68,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
 
     Size is the number of white-space separated words; null texts have none.
     Null sources form a source of their own. The result depends on the rows and
-    the seed alone, not on their order or partitioning.
+    the seed alone, not on their order or partitioning. A column of ``docs``
+    named ``mix`` gives way to the struct.
     """
     key = F.xxhash64(F.lit(seed), "doc_id")
     size = F.size(split_words(F.col("text"), GAPS)).cast("long")
-    rows = docs.select("*", F.struct(
+    rows = packed(docs, "doc_id", "text", "source").select("doc_id", "document", F.struct(
         size.alias("size"), F.col("source").alias("source"), key.alias("key"), F.pmod(key, F.lit(SALTS)).alias("salt")).alias("mix"))
     rows = rows.withColumn("mix", F.col("mix").withField("class", F.floor(4 * F.log2(F.col("mix.size") + F.lit(1.0)))))
     rows = rows.withColumn("mix", F.col("mix").withField(
@@ -97,18 +98,17 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     placed = ranked.withColumn("cell_of_mix", F.col("mix.cell")).join(
         settled.withColumnRenamed("cell", "cell_of_place").withColumnRenamed("place", "place_of_mix"),
         F.col("cell_of_mix") == F.col("cell_of_place"))
-    return placed.select(*[F.col(f"`{c}`") for c in docs.columns], F.struct(
+    return unpacked(placed, docs, F.struct(
         F.col("mix.size").alias("size"), F.col("place_of_mix.source_size").alias("source_size"),
         F.col("place_of_mix.target").alias("target"),
         _copies(F.col("mix.rank") + F.col("place_of_mix.before"), F.col("place_of_mix.rate"),
-                F.col("place_of_mix.offset")).alias("copies")).alias("mix"))
+                F.col("place_of_mix.offset")).alias("copies")), "mix")
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mixed corpus itself: each document as many times as the mix takes it, with the columns of ``docs``."""
-    taken = mix_sources(docs, **settings).where("mix.copies > 0")
-    return (taken.withColumn("mix", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies").cast("int"))))
-            .select(*docs.columns))
+    taken = mix_sources(packed(docs, "doc_id", "text", "source"), **settings).where("mix.copies > 0")
+    return taken.select("document", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies").cast("int")))).select("document.*")
 
 
 def mix_report(docs: DataFrame, **settings) -> DataFrame:

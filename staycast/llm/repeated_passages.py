@@ -71,10 +71,11 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 112) -> DataFrame:
     """Passages of at least ``min_bytes`` bytes that also occur in another document.
 
     Returns one row per passage: doc_id, start and end (byte positions in the
-    UTF-8 text), copies (most occurrences of any of its chunks) and first_doc,
-    the smallest document that holds one of its chunks. Dropping the passages
-    with first_doc < doc_id leaves one copy of each. Repeats inside a single
-    document, texts that are null or shorter than a chunk, and rows without a
+    UTF-8 text), copies (most occurrences of any of its chunks), first_doc, the
+    smallest document that holds one of its chunks, and first_here, the spans
+    (start, end) of the chunks that no smaller document holds. Dropping all
+    passages but for these spans leaves a whole copy of each chunk, in the
+    smallest document that holds it. Repeats inside a single document, texts that are null or shorter than a chunk, and rows without a
     doc_id give no rows; rows that share a doc_id count as one document.
     """
     chunks = (docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -89,5 +90,6 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 112) -> DataFrame:
             .withColumn("passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("doc_id", "passage")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max("copies").alias("copies"),
-                 F.min("first_doc").alias("first_doc"))
+                 F.min("first_doc").alias("first_doc"),
+                 F.array_sort(F.collect_list(F.when(F.col("first_doc") == F.col("doc_id"), F.struct("start", "end")))).alias("first_here"))
             .where(F.col("end") - F.col("start") >= min_bytes).drop("passage"))
