@@ -14,7 +14,7 @@ DataFrame expression, join or aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycast.llm.expressions import packed, unpacked
@@ -81,12 +81,13 @@ def _can_be_near(a: Column, b: Column) -> Column:
 def _with_partners(lines: DataFrame) -> DataFrame:
     """Distinct lines that share a segment with a different line.
 
-    The shared keys are stored first: Spark then knows their size and need not shuffle all keys again while they are few.
+    Texts are dealt once, by hash, and keys once: the exchange of texts serves both the keys and the lines found.
     """
-    keyed = lines.select("hash", F.explode(F.array(*_probe_keys(F.col("line"), F.char_length("line")))).alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low != high").select("key")
-    found = keyed.join(stored(shared, "line-keys"), "key", "left_semi").select("hash").distinct()
-    return lines.join(found, "hash", "left_semi").groupBy("hash").agg(F.first("line").alias("line"))
+    texts = lines.groupBy("hash").agg(F.first("line").alias("line"))
+    keyed = texts.select("hash", F.explode(F.array(*_probe_keys(F.col("line"), F.char_length("line")))).alias("key"))
+    same = Window.partitionBy("key")
+    found = keyed.where("key is not null").withColumn("low", F.min("hash").over(same)).withColumn("high", F.max("hash").over(same)).where("low != high")
+    return texts.join(found.select("hash").distinct(), "hash", "left_semi")
 
 
 def line_links(lines: DataFrame) -> DataFrame:
