@@ -7,6 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -29,10 +30,19 @@ def split_words(text: Column, gaps: str) -> Column:
 
 
 def packed(docs: DataFrame, *needed: str) -> DataFrame:
-    """The columns that an operator needs, and all columns in the struct ``document``, so that no other name can clash."""
-    return docs.select(*needed, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    """The columns that an operator needs, and all others in the struct ``document``, so that no name can clash."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in needed]
+    return docs.select(*needed, (F.struct(*rest) if rest else F.lit(None)).alias("document"))
+
+
+def originals(rows: DataFrame, docs: DataFrame) -> list[Column]:
+    """The columns of ``docs``, in their order, from ``rows`` that were packed from it."""
+    held = rows.schema["document"].dataType
+    inside = set(held.fieldNames()) if isinstance(held, StructType) else set()
+    return [F.col(f"document.`{c}`" if c in inside else f"`{c}`").alias(c) for c in docs.columns]
 
 
 def unpacked(rows: DataFrame, docs: DataFrame, result: Column, name: str) -> DataFrame:
-    """The columns of ``docs`` from their struct, and ``result`` as ``name``, in place of a column of that name if there is one."""
-    return rows.select(*[F.col(f"document.`{c}`") for c in docs.columns if c.lower() != name], result.alias(name))
+    """The columns of ``docs``, and ``result`` as ``name``, in place of a column of that name if there is one."""
+    kept = [column for column, c in zip(originals(rows, docs), docs.columns, strict=True) if c.lower() != name]
+    return rows.select(*kept, result.alias(name))

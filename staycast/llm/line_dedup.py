@@ -131,6 +131,7 @@ def deduplicate_lines(docs: DataFrame) -> DataFrame:
     rest = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("dropped_lines", at))
     text = F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
     found = (packed(docs, "doc_id", "text").join(dropped, F.xxhash64("doc_id", "text") == F.col("dropped_row"), "left")
-             .withColumn("document", F.col("document").withField("text", text)))
-    return unpacked(found, docs, F.struct(F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("total"),
-                                          F.coalesce(F.size("dropped_lines"), F.lit(0)).alias("dropped")), "lines")
+             .withColumn("counts", F.struct(F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("total"),
+                                            F.coalesce(F.size("dropped_lines"), F.lit(0)).alias("dropped")))
+             .withColumn("text", text))
+    return unpacked(found, docs, F.col("counts"), "lines")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staycast.llm.expressions import packed, split_words, unpacked
+from staycast.llm.expressions import originals, packed, split_words, unpacked
 
 GAPS = r"[\x20\x09-\x0D]+"
 SALTS = 256
@@ -73,7 +73,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     """
     key = F.xxhash64(F.lit(seed), "doc_id")
     size = F.size(split_words(F.col("text"), GAPS)).cast("long")
-    rows = packed(docs, "doc_id", "text", "source").select("doc_id", "document", F.struct(
+    rows = packed(docs, "doc_id", "text", "source").select("*", F.struct(
         size.alias("size"), F.col("source").alias("source"), key.alias("key"), F.pmod(key, F.lit(SALTS)).alias("salt")).alias("mix"))
     rows = rows.withColumn("mix", F.col("mix").withField("class", F.floor(4 * F.log2(F.col("mix.size") + F.lit(1.0)))))
     rows = rows.withColumn("mix", F.col("mix").withField(
@@ -108,7 +108,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mixed corpus itself: each document as many times as the mix takes it, with the columns of ``docs``."""
     taken = mix_sources(packed(docs, "doc_id", "text", "source"), **settings).where("mix.copies > 0")
-    return taken.select("document", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies").cast("int")))).select("document.*")
+    copies = taken.withColumn("mix", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies").cast("int"))))
+    return copies.select(*originals(copies, docs))
 
 
 def mix_report(docs: DataFrame, **settings) -> DataFrame:
