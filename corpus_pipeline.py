@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.llm.decontamination import contamination
-from staycast.llm.expressions import packed
+from staycast.llm.expressions import originals, packed
 from staycast.llm.language_id import in_known_language, train
 from staycast.llm.line_dedup import deduplicate_lines
 from staycast.llm.mixing import mixed_documents
@@ -27,8 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop lines that repeat earlier ones, and documents that had no others."""
     found = deduplicate_lines(packed(docs, "doc_id", "text")).where((F.col("lines.dropped") == 0) | F.col("text").rlike(r"\S"))
-    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
-    return found.select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
+    kept = found.select(*originals(found, docs))
+    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Drop documents of which a twentieth or more repeats benchmark items."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     found = contamination(packed(docs, "doc_id", "text"), benchmark)
-    return found.where(~F.col("overlap.contaminated")).select("document.*")
+    return found.where(~F.col("overlap.contaminated")).select(*originals(found, docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
