@@ -134,9 +134,12 @@ class BookingStore:
             state.buckets, state.live, touched = max(needed, 2 * old.buckets), {}, None
         run = f"{state.version}-{uuid.uuid4().hex[:8]}"
 
-        known = self.read(old, "bookings", _STORED, touched).select(*FEED_COLUMNS, "_row")
-        fresh = batch.select(*FEED_COLUMNS, row_fingerprint(batch).alias("_row")).distinct()
-        rows = known.unionByName(fresh).repartition(state.buckets, "booking_id").distinct()
+        rows = batch.select(*FEED_COLUMNS, row_fingerprint(batch).alias("_row")).distinct()
+        if old.version:
+            rows = self.read(old, "bookings", _STORED, touched).select(*rows.columns).unionByName(rows)
+        rows = rows.repartition(state.buckets, "booking_id")
+        if old.version:
+            rows = rows.distinct()
         self.write(state, run, "bookings", mark_latest(rows), "booking_id", touched, "is_latest")
         state.rows = self.read(state, "bookings", _STORED).count()
 
