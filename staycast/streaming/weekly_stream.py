@@ -19,14 +19,26 @@ from pyspark.sql import functions as F
 
 from staycast.operators import bookings as bk
 from staycast.operators.panel import KEY, weekly_booking_facts
+from staycast.sources import sinks
 from staycast.sources.schemas import BOOKINGS
 from staycast.streaming.feed_store import Applied, BookingStore
 
 WEEKLY_SCHEMA = "accommodation_code string, year int, week int, revenue double, days_booked bigint, occupancy double"
 
 
-def read_feed_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """The booking feed folder as a stream, oldest files first."""
+# A batch may rewrite every bucket of the store, so a large backlog is taken in few batches.
+BACKLOG_BATCHES = 3
+
+
+def read_feed_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The booking feed folder as a stream, oldest files first.
+
+    By default the files are taken in at most ``BACKLOG_BATCHES`` batches, so the
+    work on a backlog grows with its size, not with its size times its files.
+    """
+    if files_per_batch is None:
+        files = [n for n in sinks.list_names(spark, folder) if not n.startswith(("_", "."))]
+        files_per_batch = max(1, -(-len(files) // BACKLOG_BATCHES))
     return (spark.readStream.schema(BOOKINGS)
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(folder))
