@@ -61,7 +61,7 @@ class Applied:
 class BookingStore:
     """Upserts change-feed batches into a current-bookings table keyed by booking_id."""
 
-    def __init__(self, spark: SparkSession, path: str, rows_per_bucket: int = 2_000_000):
+    def __init__(self, spark: SparkSession, path: str, rows_per_bucket: int = 500_000):
         self.spark = spark
         self.path = path.rstrip("/")
         self.rows_per_bucket = rows_per_bucket

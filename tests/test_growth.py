@@ -21,6 +21,10 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_bucket_of_bookings_fits_one_task(spark):
+    assert BookingStore(spark, new_output_dir(spark, "store")).rows_per_bucket <= 500_000
+
+
 def test_backlog_is_taken_in_few_batches(spark, sf0001):
     feed = spark.read.parquet(f"{sf0001}/bookings.parquet")
     out = new_output_dir(spark, "backlog")
