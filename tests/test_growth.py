@@ -21,6 +21,18 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_blocked_share_has_no_row_per_date(spark):
+    calendar = spark.createDataFrame([(2019, 5, dt.date(2019, 1, 28)), (2019, 6, dt.date(2019, 2, 4))], CALENDAR)
+    availability = spark.createDataFrame([("DE-1-01", 2019, 5, 1.0), ("DE-1-01", 2019, 6, 0.5), ("DE-1-01", 2019, 6, 1.0)],
+                                         "accommodation_code string, year int, week int, availability double")
+    days = spark.createDataFrame([("DE-1-01", dt.date(2019, 1, d)) for d in (27, 31, 31)] + [("DE-1-01", dt.date(2019, 2, 1))],
+                                 "accommodation_code string, date date")
+    share = bl.blocked_share(availability, calendar, days)
+    got = {r.month: (r.on_sale_days, r.blocked_days) for r in share.collect()}
+    assert got == {dt.date(2019, 1, 1): (4, 1), dt.date(2019, 2, 1): (10, 1)}
+    assert not re.search(r"keys=\[accommodation_code#\d+, date#", plan(share))
+
+
 def test_a_bucket_of_bookings_fits_one_task(spark):
     assert BookingStore(spark, new_output_dir(spark, "store")).rows_per_bucket <= 500_000
 
