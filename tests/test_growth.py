@@ -33,6 +33,15 @@ def test_blocked_share_has_no_row_per_date(spark):
     assert not re.search(r"keys=\[accommodation_code#\d+, date#", plan(share))
 
 
+def test_double_booked_weeks_copy_no_nights(spark):
+    calendar = spark.createDataFrame([(2019, 2, dt.date(2019, 1, 7))], CALENDAR)
+    nights = spark.createDataFrame([(b, "DE-1-01", dt.date(2019, 1, d)) for b, d in ((1, 7), (1, 8), (2, 8), (2, 9), (3, 13))],
+                                   "booking_id bigint, accommodation_code string, date date")
+    weeks = pn.double_booked_weeks(nights, calendar)
+    assert [tuple(r) for r in weeks.collect()] == [("DE-1-01", 2019, 2, 5, 4, 1, 3)]
+    assert "Expand" not in plan(weeks)
+
+
 def test_a_bucket_of_bookings_fits_one_task(spark):
     assert BookingStore(spark, new_output_dir(spark, "store")).rows_per_bucket <= 500_000
 
