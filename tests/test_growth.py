@@ -21,6 +21,18 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_nearest_coast_compares_few_points(spark):
+    rng = random.Random(7)
+    places = spark.createDataFrame([(f"DE-{i}-01", rng.uniform(53, 54), rng.uniform(8, 9)) for i in range(40)] + [("NO-1-01", 78.0, 179.9)],
+                                   "accommodation_code string, latitude double, longitude double")
+    points = spark.createDataFrame([(1, i, rng.uniform(8, 9), rng.uniform(53, 54)) for i in range(3000)] + [(2, 0, 180.0, 78.1)],
+                                   "geometry_id bigint, vertex_index int, longitude double, latitude double")
+    boxes = geo.search_boxes(places)
+    every, closest = geo.coast_candidates(boxes, points), geo.closest_candidates(boxes, points)
+    assert sorted(map(tuple, geo.nearest_coast(closest, places).collect())) == sorted(map(tuple, geo.nearest_coast(every, places).collect()))
+    assert closest.count() * 10 < every.count()
+
+
 def test_blocked_share_has_no_row_per_date(spark):
     calendar = spark.createDataFrame([(2019, 5, dt.date(2019, 1, 28)), (2019, 6, dt.date(2019, 2, 4))], CALENDAR)
     availability = spark.createDataFrame([("DE-1-01", 2019, 5, 1.0), ("DE-1-01", 2019, 6, 0.5), ("DE-1-01", 2019, 6, 1.0)],
