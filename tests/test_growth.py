@@ -58,6 +58,14 @@ def test_a_bucket_of_bookings_fits_one_task(spark):
     assert BookingStore(spark, new_output_dir(spark, "store")).rows_per_bucket <= 500_000
 
 
+def test_feature_rows_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tr, "ROWS_PER_TASK", 100)
+    rows = spark.range(1000).coalesce(1)
+    spread = tr.spread(rows, ["id"])
+    assert spread.rdd.getNumPartitions() == 10 and spread.agg(F.sum("id")).first()[0] == 499_500
+    assert tr.spread(rows.filter("id < 50"), ["id"]).rdd.getNumPartitions() == 1
+
+
 def test_backlog_is_taken_in_few_batches(spark, sf0001):
     feed = spark.read.parquet(f"{sf0001}/bookings.parquet")
     out = new_output_dir(spark, "backlog")
