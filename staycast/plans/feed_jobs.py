@@ -37,7 +37,7 @@ def booking_history(spark: SparkSession, base_dir: str, store_dir: str | None =
     store = BookingStore(spark, store_dir or new_output_dir(spark, "bookings-history"))
 
     def write_history(applied: Applied) -> None:
-        periods = booking_periods(store.versions(applied.state, applied.buckets)).repartition(applied.state.buckets, "booking_id")
+        periods = booking_periods(store.versions(applied.state, applied.buckets), applied.state.buckets)
         store.write(applied.state, applied.run, "history", periods, "booking_id", applied.buckets)
 
     store.apply(Tables(spark, base_dir).bookings, write_history)

@@ -61,7 +61,7 @@ class Applied:
 class BookingStore:
     """Upserts change-feed batches into a current-bookings table keyed by booking_id."""
 
-    def __init__(self, spark: SparkSession, path: str, rows_per_bucket: int = 500_000):
+    def __init__(self, spark: SparkSession, path: str, rows_per_bucket: int = 250_000):
         self.spark = spark
         self.path = path.rstrip("/")
         self.rows_per_bucket = rows_per_bucket
@@ -134,12 +134,11 @@ class BookingStore:
             state.buckets, state.live, touched = max(needed, 2 * old.buckets), {}, None
         run = f"{state.version}-{uuid.uuid4().hex[:8]}"
 
-        rows = batch.select(*FEED_COLUMNS, row_fingerprint(batch).alias("_row")).distinct()
+        rows = batch.select(*FEED_COLUMNS, row_fingerprint(batch).alias("_row"))
         if old.version:
             rows = self.read(old, "bookings", _STORED, touched).select(*rows.columns).unionByName(rows)
-        rows = rows.repartition(state.buckets, "booking_id")
-        if old.version:
-            rows = rows.distinct()
+        # Repeats are removed within buckets, so that no task holds more distinct rows than a bucket has.
+        rows = rows.repartition(state.buckets, "booking_id").distinct()
         self.write(state, run, "bookings", mark_latest(rows), "booking_id", touched, "is_latest")
         state.rows = self.read(state, "bookings", _STORED).count()
 

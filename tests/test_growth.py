@@ -10,6 +10,7 @@ from staycast.ml import training as tr
 from staycast.operators import blockings as bl
 from staycast.operators import geo
 from staycast.operators import panel as pn
+from staycast.operators.bookings import booking_periods
 from staycast.session import new_output_dir
 from staycast.streaming.feed_store import BookingStore
 from staycast.streaming.weekly_stream import BACKLOG_BATCHES, read_feed_stream, run_weekly_stream
@@ -58,6 +59,15 @@ def test_a_bucket_of_bookings_fits_one_task(spark):
     assert BookingStore(spark, new_output_dir(spark, "store")).rows_per_bucket <= 500_000
 
 
+def test_rows_of_the_booking_store_move_once_to_their_buckets(spark, sf0001, monkeypatch):
+    feed, written = spark.read.parquet(f"{sf0001}/bookings.parquet"), []
+    monkeypatch.setattr(BookingStore, "write", lambda self, state, run, table, rows, *rest: written.append(rows))
+    state = BookingStore(spark, new_output_dir(spark, "store")).apply(feed)
+    for rows, buckets in ((written[0], state.buckets), (booking_periods(feed, 7), 7)):
+        assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+L?, (\d+)\)", plan(rows)) == [("booking_id", str(buckets))]
+        assert plan(rows).count("Exchange") == 1
+
+
 def test_feature_rows_are_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(tr, "ROWS_PER_TASK", 100)
     rows = spark.range(1000).coalesce(1)
