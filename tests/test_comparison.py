@@ -89,3 +89,11 @@ def test_random_search_is_repeatable(spark, sf01, monkeypatch):
     monkeypatch.setattr(mj, "ANNUAL_PARAMS", replace(mj.ANNUAL_PARAMS, rounds=2))
     first, second = (sorted(map(tuple, mj.random_search_annual(spark, sf01, trials=2, folds=2).collect())) for _ in range(2))
     assert [r[:4] for r in first] == [r[:4] for r in second] and sum(r[-1] for r in first) == 1
+
+
+def test_a_country_is_fitted_in_several_tasks(spark, monkeypatch):
+    rows, tasks, forests = weekly_rows(spark).coalesce(1).cache(), [], cd.forests
+    monkeypatch.setattr(tr, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(cd, "forests", lambda features, vectors, *rest: tasks.append(vectors.rdd.getNumPartitions()) or forests(features, vectors, *rest))
+    cj.compare_weekly_models(rows, new_output_dir(spark, "comparison-test"), ["revenue"])
+    assert tasks == [-(-rows.filter("revenue is not null").count() // 100)] and tasks[0] > 1
