@@ -1,10 +1,15 @@
 """Model jobs on the test tables: every row scored once, importances well formed."""
 
+import datetime as dt
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
+from staycast.ml import training as tr
 from staycast.plans import model_jobs as mj
 from staycast.session import new_output_dir
+from staycast.sources.schemas import TABLES
 from staycast.sources.tables import Tables
 
 
@@ -31,3 +36,14 @@ def test_classifier_scores_each_booking_once(spark, sf0001):
     assert preds.count() == preds.select("booking_id").distinct().count() > 0
     assert preds.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     assert preds.filter((F.col("probability") >= 0.5) != (F.col("predicted") == 1)).count() == 0
+
+
+def test_classifier_folds_share_one_vector_table(spark, tmp_path, monkeypatch):
+    """The bookings are made up for the test."""
+    start, fitted, fit = dt.datetime(2019, 1, 1), [], tr.fit_feature_model
+    feed = [(i, f"DE-{i % 9}-01", "BOOKING" if i % 4 else "CANCELLED", dt.date(2019, 7, 1 + i % 20), dt.date(2019, 7, 28), dt.date(2019, 1, 1), 10.0 * i, "web",
+             i % 5, "NL", start, start, None) for i in range(120)]
+    spark.createDataFrame(feed, TABLES["bookings"]).write.parquet(f"{tmp_path}/bookings.parquet")
+    monkeypatch.setattr(tr, "fit_feature_model", lambda rows, *rest: fitted.append(rows.count()) or fit(rows, *rest))
+    preds = mj.cancellation_classifier(spark, str(tmp_path), params=replace(mj.CLASSIFIER_PARAMS, rounds=2))
+    assert fitted == [preds.count()] == [120]
