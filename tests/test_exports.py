@@ -4,8 +4,10 @@ import datetime as dt
 import math
 
 import pandas as pd
+import pytest
 
 from staycast.plans import import_jobs, panel_jobs
+from staycast.sources import records, tables
 from staycast.sources.schemas import TABLES
 from staycast.sources.tables import read_delimited, read_table
 
@@ -60,3 +62,39 @@ def test_imported_tables_feed_other_jobs(spark, tmp_path, odd):
         assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0, name
     facts, want = (panel_jobs.weekly_booking_facts(spark, d) for d in (str(tmp_path / "out"), odd))
     assert sorted(map(tuple, facts.collect())) == sorted(map(tuple, want.collect()))
+
+
+@pytest.fixture
+def tiny_parts(spark, monkeypatch):
+    """Files of any size count as large, and are cut into splits of 300 bytes and parts of 3 lines."""
+    monkeypatch.setattr(tables, "BYTES_PER_TASK", 0)
+    monkeypatch.setattr(records, "LINES_PER_PART", 3)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300b")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_records_of_a_large_file_are_read_by_many_tasks(spark, tmp_path, tiny_parts):
+    """Values with line breaks, quotes and separators are whole wherever the file is cut."""
+    schema = TABLES["bookings"]
+    frame = pd.DataFrame([r for r in bookings() if len(r[2]) < 1000] * 3, columns=schema.fieldNames())
+    (tmp_path / "bookings.csv").mkdir()
+    for name, part in (("a", frame.iloc[:40]), ("b", frame.iloc[40:]), ("none", frame.iloc[:0])):
+        part.to_csv(tmp_path / "bookings.csv" / f"{name}.csv")
+    got = sorted(map(repr, map(tuple, read_delimited(spark, str(tmp_path / "bookings.csv"), schema).collect())))
+    assert got == sorted(repr(r) for r in bookings() if len(r[2]) < 1000 for _ in range(3))
+    assert spark.read.text(str(tmp_path / "bookings.csv")).rdd.getNumPartitions() > 10
+
+
+@pytest.mark.parametrize("sep", [",", "\t", "|", "^"])
+def test_large_and_small_files_are_read_alike(spark, tmp_path, monkeypatch, tiny_parts, sep):
+    """Also where quotes stand in plain text, records are short or long, and lines are empty or end in a carriage return."""
+    lines = ["", "name,note,size", 'a,5" pipe,1', 'b,"two', "", 'lines ""quoted""",2', "", 'c,"closed" early,3', "d", 'e,"x",4,more', 'f,"',
+             '",5', 'g,"""",6', 'h,"a,b"', ',"",', 'i,plain "text" here,7', "j,carriage,8\r", 'k,"end"\r', " ", 'l,"a\r', 'b",9', 'm,last "', 'n,"never closed', "o,p,1"]
+    (tmp_path / "x.csv").write_bytes("\n".join(lines).replace(",", sep).encode())
+    schema = "name string, note string, size string"
+    kind = spark.createDataFrame([], schema).schema
+    large = [tuple(r) for r in read_delimited(spark, str(tmp_path / "x.csv"), kind, sep).collect()]
+    monkeypatch.setattr(tables, "BYTES_PER_TASK", 10**9)
+    small = [tuple(r) for r in read_delimited(spark, str(tmp_path / "x.csv"), kind, sep).collect()]
+    assert sorted(map(repr, large)) == sorted(map(repr, small))
